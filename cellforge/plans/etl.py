@@ -108,6 +108,25 @@ def _qualified(name: str, database: str | None) -> str:
     return name if "." in name or not database else f"{database}.{name}"
 
 
+def write_table(spark: SparkSession, result: DataFrame, target: str, replace: bool) -> str:
+    """Write ``result`` as table ``target``.
+
+    Without ``replace`` the table must not exist. With it, the result is
+    written to a staging table first; the old table is dropped and the
+    staging table renamed only after that write succeeded.
+    """
+    if not spark.catalog.tableExists(target):
+        result.write.mode("errorifexists").saveAsTable(target)
+    elif not replace:
+        raise ValueError(f"table {target} already exists")
+    else:
+        staging = f"{target}__staging_{run_id()}"
+        result.write.mode("errorifexists").saveAsTable(staging)
+        spark.sql(f"DROP TABLE IF EXISTS {target}")
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+    return target
+
+
 def run_task(spark: SparkSession, task: EtlTask, database: str | None = None) -> str:
     """Run one task; returns the output table's qualified name."""
     target = _qualified(task.output, database)
@@ -115,14 +134,7 @@ def run_task(spark: SparkSession, task: EtlTask, database: str | None = None) ->
         exists = spark.catalog.tableExists(target)
         if exists and not task.drop:
             raise EtlTaskError(f"ETL task {task.label!r}: table {target} already exists and drop is false")
-        result = spark.sql(task.sql)
-        if not exists:
-            result.write.mode("errorifexists").saveAsTable(target)
-        else:
-            staging = f"{target}__staging_{run_id()}"
-            result.write.mode("errorifexists").saveAsTable(staging)
-            spark.sql(f"DROP TABLE IF EXISTS {target}")
-            spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+        write_table(spark, spark.sql(task.sql), target, replace=task.drop)
         if task.jsonpath:
             spark.table(target).write.mode("overwrite").json(task.jsonpath)
     except EtlTaskError:
