@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import itertools
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellforge.functions.numbers import decimal_text_to_double
-from cellforge.functions.vectors import parse_feature_text
+from cellforge.functions.vectors import parse_feature_column, rows_where_null
 
 log = logging.getLogger("cellforge.training")
 
@@ -42,15 +43,17 @@ def parse_training_text(samples: DataFrame, width: int, *, id_col: str = "sample
     Reasons: bad_label, then the feature text's own reason (see
     ``parse_feature_text``).
     """
-    label = binary_label(F.col(label_col))
-    parsed = parse_feature_text(F.col(features_col), width)
-    reason = F.when(label.isNull(), F.lit("bad_label")).otherwise(parsed.getField("reason"))
-    return samples.select(F.col(id_col), label.alias("label"), parsed.getField("vector").alias("features"),
-                          reason.alias("reason"))
+    base = samples.select(F.col(id_col), binary_label(F.col(label_col)).alias("label"),
+                          F.col(features_col).alias("__text"))
+    parsed = parse_feature_column(base, "__text", width, keep=[id_col, "label"],
+                                  vector_col="features", reason_col="__reason")
+    reason = F.when(F.col("label").isNull(), F.lit("bad_label")).otherwise(F.col("__reason"))
+    return parsed.select(id_col, "label", "features", reason.alias("reason"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).drop("reason")
+    """The accepted rows, without the reason column."""
+    return rows_where_null(parsed, "reason", [c for c in parsed.columns if c != "reason"])
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -110,20 +113,27 @@ class GridResult:
 
 
 def grid_search(estimator, params: dict[str, list], data: DataFrame, id_col: str,
-                train_ratio: float = 0.8, seed: int = 42) -> GridResult:
+                train_ratio: float = 0.8, seed: int = 42, parallelism: int = 8) -> GridResult:
     """Fit every candidate on one seeded split, pick the best validation AUC
-    (ties: the earliest candidate) and refit it on all rows."""
+    (ties: the earliest candidate) and refit it on all rows.
+
+    Up to ``parallelism`` candidates are fitted at once from driver threads,
+    so their Spark jobs share the cluster instead of running one after another.
+    """
     grid = param_grid(estimator, params)
     part = split_part(id_col, train_ratio, seed)
     train = data.where(part == "train")
     valid = data.where(part == "validation")
     evaluator = auc_evaluator()
-    scores = []
-    for cand in grid:
+
+    def fit_and_score(cand: dict) -> float:
         est = estimator.copy({estimator.getParam(k): v for k, v in cand.items()})
-        model = est.fit(train)
-        scores.append(evaluator.evaluate(model.transform(valid)))
-        log.info("candidate %s: validation AUC %.6f", cand, scores[-1])
+        auc = evaluator.evaluate(est.fit(train).transform(valid))
+        log.info("candidate %s: validation AUC %.6f", cand, auc)
+        return auc
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(grid)))) as pool:
+        scores = list(pool.map(fit_and_score, grid))
     best = max(range(len(grid)), key=lambda i: (scores[i], -i))
     final = estimator.copy({estimator.getParam(k): v for k, v in grid[best].items()}).fit(data)
     return GridResult(grid, scores, best, final)

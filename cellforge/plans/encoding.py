@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellforge.functions.numbers import decimal_text_to_double
-from cellforge.functions.vectors import dense_vector, map_to_sparse_vector, parse_dense_text, \
-    parse_sparse_text
+from cellforge.functions.vectors import dense_reason, dense_values, dense_vector, map_to_sparse_vector, \
+    parse_feature_column, rows_where_null
 from cellforge.operators.encoding import AGE_SPLITS, CLICK_COUNT_SPLITS, ORDER_COUNT_SPLITS, assembler, \
     bucketizer, forget_category_count, frequency_indexer, map_slots, one_hot, vector_indexer
 from cellforge.plans.features import user_features
@@ -105,9 +105,11 @@ def dense_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _samples(spark, data_dir)
     t = F.trim("features")
     dense = s.where((t != "") & ~t.contains(":")).select(
-        "sample_id", parse_dense_text("features").alias("p"))
-    return dense.where(F.col("p.reason").isNull()).select(
-        "sample_id", F.col("p.vector").alias("features"), F.col("p.size").cast("int").alias("size"))
+        "sample_id", t.alias("t"), dense_values(t).alias("vals"))
+    flagged = dense.select("sample_id", "vals", dense_reason(F.col("t"), F.col("vals"), None).alias("reason"))
+    ok = rows_where_null(flagged, "reason", ["sample_id", "vals"])
+    return ok.select("sample_id", dense_vector(F.col("vals")).alias("features"),
+                     F.size("vals").cast("int").alias("size"))
 
 
 def dictionary_width(spark: SparkSession, data_dir: str) -> int:
@@ -120,20 +122,19 @@ def sparse_text_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     width = dictionary_width(spark, data_dir)
     s = _samples(spark, data_dir)
     t = F.trim("features")
-    return s.where(t.contains(":") | (t == "")).select(
-        "sample_id", parse_sparse_text("features", width).alias("p"))
+    sparse = s.where(t.contains(":") | (t == "")).select("sample_id", "features")
+    return parse_feature_column(sparse, "features", width, keep=["sample_id"])
 
 
 def sparse_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted sparse feature text as sparse vectors (indices ascending)."""
-    p = sparse_text_parsed(spark, data_dir)
-    return p.where(F.col("p.reason").isNull()).select("sample_id", F.col("p.vector").alias("features"))
+    return rows_where_null(sparse_text_parsed(spark, data_dir), "reason", ["sample_id", "features"])
 
 
 def sparse_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected sparse feature text: sample_id and reason."""
     p = sparse_text_parsed(spark, data_dir)
-    return p.where(F.col("p.reason").isNotNull()).select("sample_id", F.col("p.reason").alias("reason"))
+    return p.where(F.col("reason").isNotNull()).select("sample_id", "reason")
 
 
 def vector_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,28 +215,37 @@ def encode_pipeline() -> Pipeline:
     ])
 
 
-def run_encode_job(wide: DataFrame, model_path: str) -> DataFrame:
-    """Fit the encoders on the wide table, save them, and return (userid, features).
+VECTOR_SCHEMA = T.StructType([T.StructField("userid", T.StringType()), T.StructField("features", VectorUDT())])
+
 
-    The wide table is persisted while the stages fit, since each fit is its
-    own pass over the data.
+def run_encode_job(wide: DataFrame, model_path: str, output_path: str) -> DataFrame:
+    """Fit the encoders on the wide table, save them, and write (userid, features).
+
+    The prepared table is persisted while the stages fit (each fit is its own
+    pass) and while the vectors are written, so the wide table is computed
+    once. The output is JSON lines, replacing an older copy; it is returned
+    read back with an explicit vector schema.
     """
     prepared = encode_prepare(wide).persist()
     try:
         model = encode_pipeline().fit(prepared)
         model.write().overwrite().save(model_path)
+        PipelineModel.load(model_path).transform(prepared).select("userid", "features") \
+            .write.mode("overwrite").json(output_path)
     finally:
         prepared.unpersist()
-    return PipelineModel.load(model_path).transform(encode_prepare(wide)).select("userid", "features")
+    return wide.sparkSession.read.schema(VECTOR_SCHEMA).json(output_path)
 
 
 def apply_saved_encoders(wide: DataFrame, model_path: str) -> DataFrame:
+    """(userid, features) from the saved encoders, without refitting."""
     return PipelineModel.load(model_path).transform(encode_prepare(wide)).select("userid", "features")
 
 
 def encode_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Encode job over the shop's wide per-user table."""
-    return run_encode_job(profile_features(spark, data_dir), work_path(spark, "encoders", "encode_job"))
+    return run_encode_job(profile_features(spark, data_dir), work_path(spark, "encoders", "encode_job"),
+                          work_path(spark, "exports", "user_vectors"))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).

@@ -60,5 +60,5 @@ def local_session(cores: int = 8, app: str = "cellforge") -> SparkSession:
             .config("spark.sql.shuffle.partitions", str(cores))
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.session.timeZone", "UTC")
-            .config("spark.driver.memory", "8g")
+            .config("spark.driver.memory", "8g").config("spark.ui.showConsoleProgress", "false")
             .getOrCreate())

@@ -117,7 +117,8 @@ def test_vector_json_round_trip(spark, sf001):
 
 def test_saved_encoders_give_same_vectors(spark, sf001, tmp_path):
     wide = eq.profile_features(spark, sf001)
-    first = {r.userid: r.features for r in eq.run_encode_job(wide, str(tmp_path / "enc")).collect()}
+    first = {r.userid: r.features
+             for r in eq.run_encode_job(wide, str(tmp_path / "enc"), str(tmp_path / "vec")).collect()}
     again = {r.userid: r.features for r in eq.apply_saved_encoders(wide, str(tmp_path / "enc")).collect()}
     assert first == again
     assert len({v.size for v in first.values()}) == 1
