@@ -8,6 +8,8 @@ indexed decile vectors, sparse rate vectors, all assembled in a fixed order.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,9 @@ from cellforge.functions.vectors import dense_reason, dense_values, dense_vector
     parse_feature_column, rows_where_null
 from cellforge.operators.encoding import AGE_SPLITS, CLICK_COUNT_SPLITS, ORDER_COUNT_SPLITS, assembler, \
     bucketizer, forget_category_count, frequency_indexer, map_slots, one_hot, vector_indexer
-from cellforge.plans.features import user_features
+from cellforge.operators.calculator import all_features
+from cellforge.plans.features import shop_spec
+from cellforge.spec import FeatureSpec, Task
 from cellforge.session import work_path
 from cellforge.sources.tables import read_table
 
@@ -34,10 +38,19 @@ def _ten_zeros():
     return F.array(*[F.lit(0.0)] * 10)
 
 
+def encode_spec() -> FeatureSpec:
+    """The shop spec plus the order total over category cells (rows with a category),
+    which the order-count buckets read."""
+    spec = shop_spec()
+    cat = spec.calculators[0]
+    cat = replace(cat, tasks=cat.tasks + (Task("category_order_sum", "order_num", "sum"),))
+    return replace(spec, calculators=(cat, *spec.calculators[1:])).validate()
+
+
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile row with its features after the cutoff; defaults when inactive."""
     profile = read_table(spark, data_dir, "user_profile")
-    feats = user_features(spark, data_dir)
+    feats = all_features(read_table(spark, data_dir, "user_click_order"), encode_spec())
     empty = F.create_map().cast("map<int,double>")
     j = profile.join(feats, "userid", "left")
     return j.select(
@@ -46,6 +59,7 @@ def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("category_click_per", _ten_zeros()).alias("category_click_per"),
         F.coalesce("category_click_rate", empty).alias("category_click_rate"),
         F.coalesce("category_order_count", F.lit(0.0)).alias("category_order_count"),
+        F.coalesce("category_order_sum", F.lit(0.0)).alias("category_order_sum"),
         F.coalesce("category_order_per", _ten_zeros()).alias("category_order_per"),
         F.coalesce("category_order_rate", empty).alias("category_order_rate"))
 
@@ -67,10 +81,11 @@ def profile_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bucket_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click and order totals over the category cells (rows with a category), and age as a number."""
     w = profile_features(spark, data_dir)
     return w.select("userid", F.col("category_click_count").alias("click_count"),
                     decimal_text_to_double("age").alias("age_num"),
-                    F.col("category_order_count").alias("order_count"))
+                    F.col("category_order_sum").alias("order_count"))
 
 
 BUCKET_INPUTS = ["click_count", "age_num", "order_count"]
@@ -189,7 +204,7 @@ def encode_prepare(w: DataFrame, category_slots: int = CATEGORY_SLOTS, lv1_slots
         "userid", "sex", "ip_area", "client_id",
         F.col("category_click_count").cast("double").alias("click_count"),
         decimal_text_to_double("age").alias("age_num"),
-        F.col("category_order_count").cast("double").alias("order_count"),
+        F.col("category_order_sum").cast("double").alias("order_count"),
         dense_vector(F.col("category_click_per")).alias("click_per_vec"),
         dense_vector(F.col("category_order_per")).alias("order_per_vec"),
         map_to_sparse_vector("category_click_rate", category_slots).alias("click_rate_vec"),

@@ -364,3 +364,71 @@ SELECT userid, t::DOUBLE AS category_order_count,
 FROM u
 """
 
+
+
+def calculator_sql(dim: str, measure: str, outputs: list[tuple[str, str]], *, keys: str = "userid",
+                   where: str = "TRUE", key_filter: str | None = None, rank_den: int = 10) -> str:
+    """Reference SQL of a one-calculator query over the click log after the cutoff.
+
+    ``outputs`` lists (column, statistic) with statistic in sum, mean, rate,
+    concat, percentile; ``measure`` is a SQL expression per row.
+    """
+    kf = key_filter or " AND ".join(f"{k.strip()} IS NOT NULL" for k in keys.split(","))
+    stats_sql = {
+        "sum": "t::DOUBLE",
+        "mean": "CASE WHEN n > 0 THEN t::DOUBLE / n END",
+        "rate": ("map_from_entries(coalesce(list_transform(p, lambda x: {'key': x.k, 'value': "
+                 "CASE WHEN t = 0 THEN x.v::DOUBLE ELSE x.v::DOUBLE / t::DOUBLE END}), []))"),
+        "concat": "map_from_entries(coalesce(list_transform(p, lambda x: {'key': x.k, 'value': x.v::DOUBLE}), []))",
+        "percentile": (f"list_transform(range(1, 11), lambda k: CASE WHEN n = 0 THEN 0.0 "
+                       f"ELSE s[((n - 1) * k * {rank_den // 10} + {rank_den - 1}) // {rank_den} + 1] END)"),
+    }
+    cols = ", ".join(f"{stats_sql[st]} AS {name}" for name, st in outputs)
+    return f"""
+WITH r AS (SELECT *, {dim} AS d, {measure} AS m FROM user_click_order
+           WHERE {kf} AND data_dt::DATE > DATE '2026-07-31' AND ({where})),
+c AS (SELECT {keys}, d, coalesce(sum(m), 0) AS v FROM r GROUP BY {keys}, d),
+u AS (SELECT {keys}, count(*) FILTER (WHERE d IS NOT NULL) AS n,
+             coalesce(sum(v) FILTER (WHERE d IS NOT NULL), 0) AS t,
+             list_sort(list(v::DOUBLE) FILTER (WHERE d IS NOT NULL)) AS s,
+             list({{'k': d, 'v': v}} ORDER BY d) FILTER (WHERE d IS NOT NULL) AS p
+      FROM c GROUP BY {keys})
+SELECT {keys}, {cols} FROM u
+"""
+
+
+_DECAYED = "click * pow(0.9, date_diff('day', data_dt::DATE, DATE '2026-08-29'))"
+_AMOUNT_BIN = """(SELECT len(list_filter(e.edges, lambda x: x < amount)) FROM (
+  SELECT list(round((lo + i * (hi - lo) / 10)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE ORDER BY i) AS edges
+  FROM (SELECT min(amount) AS lo, max(amount) AS hi FROM user_click_order), range(1, 10) t(i)) e)"""
+_DECIMAL_TEXT = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'"
+
+DEVICE_CALCULATOR_SQL = calculator_sql("device", "click", [
+    ("click_sum", "sum"), ("click_mean", "mean"), ("click_per", "percentile"), ("click_rate", "rate")])
+DECAYED_CALCULATOR_SQL = calculator_sql("category", _DECAYED, [
+    ("sum", "sum"), ("rate", "rate"), ("per", "percentile")])
+AMOUNT_BIN_CALCULATOR_SQL = calculator_sql(
+    f"CASE WHEN amount IS NOT NULL THEN {_AMOUNT_BIN} END", "order_num",
+    [("sum", "sum"), ("mean", "mean"), ("rate", "rate"), ("per", "percentile")])
+COMPOSITE_KEY_SQL = calculator_sql("category", "click", [("sum", "sum"), ("rate", "rate")],
+                                   keys="userid, device")
+STAY_TIME_SQL = calculator_sql(
+    "category", "trim(stay_sec)::DOUBLE", [("sum", "sum"), ("mean", "mean"), ("per", "percentile")],
+    where=f"stay_sec IS NULL OR regexp_full_match(trim(stay_sec), {_DECIMAL_TEXT})")
+CATEGORY_FEATURES_SQL = calculator_sql("category", "click", [
+    ("category_click_count", "sum"), ("category_click_mean", "mean"), ("category_click_per", "percentile"),
+    ("category_click_rate", "rate")])
+
+WIDE_USER_TABLE_SQL = """
+WITH cat AS (""" + calculator_sql("category", "click", [
+    ("category_click_count", "sum"), ("category_click_rate", "rate"), ("category_click_per", "percentile")]) + """),
+lv1 AS (""" + calculator_sql("cate_lv1", "order_num", [
+    ("category_order_count", "sum"), ("category_order_rate", "rate")]) + """)
+SELECT p.userid, p.sex, p.age, p.ip_area, p.client_id,
+       coalesce(cat.category_click_count, 0.0) AS category_click_count,
+       coalesce(cat.category_click_rate, MAP {}::MAP(INTEGER, DOUBLE)) AS category_click_rate,
+       coalesce(cat.category_click_per, [0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0]) AS category_click_per,
+       coalesce(lv1.category_order_count, 0.0) AS category_order_count,
+       coalesce(lv1.category_order_rate, MAP {}::MAP(INTEGER, DOUBLE)) AS category_order_rate
+FROM user_profile p LEFT JOIN cat ON cat.userid = p.userid LEFT JOIN lv1 ON lv1.userid = p.userid
+"""

@@ -21,6 +21,13 @@ CASES = [
     (fq.amount_bin_edges, fq.AMOUNT_BIN_EDGES_SQL, 9),
     (fq.amount_bin_cells, fq.AMOUNT_BIN_CELLS_SQL, 9),
     (fq.lv1_order_calculator, fq.LV1_ORDER_FEATURES_SQL, 9),
+    (fq.device_click_calculator, fq.DEVICE_CALCULATOR_SQL, 9),
+    (fq.decayed_feature_calculator, fq.DECAYED_CALCULATOR_SQL, 8),
+    (fq.amount_bin_calculator, fq.AMOUNT_BIN_CALCULATOR_SQL, 9),
+    (fq.composite_key_features, fq.COMPOSITE_KEY_SQL, 9),
+    (fq.stay_time_calculator, fq.STAY_TIME_SQL, 8),
+    (fq.wide_user_table, fq.WIDE_USER_TABLE_SQL, 9),
+    (fq.feature_generate_job, fq.CATEGORY_FEATURES_SQL, 9),
 ]
 
 
