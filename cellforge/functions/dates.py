@@ -10,8 +10,12 @@ from pyspark.sql import types as T
 
 
 def day_of(col: str | Column) -> Column:
-    """The calendar day of a date, timestamp or ISO date text column."""
-    return F.to_date(col)
+    """The calendar day of a date, timestamp or ISO date text column; null for malformed text.
+
+    Malformed text yields null rather than failing the whole job, so such a
+    row is simply not in any day range.
+    """
+    return F.try_to_date(F.col(col) if isinstance(col, str) else col)
 
 
 def after_day_filter(df: DataFrame, column: str, after: str) -> Column:
@@ -23,7 +27,7 @@ def after_day_filter(df: DataFrame, column: str, after: str) -> Column:
     by-day comparison keeps the result exact.
     """
     day = dt.date.fromisoformat(after)
-    exact = F.to_date(F.col(column)) > F.lit(day)
+    exact = day_of(column) > F.lit(day)
     if isinstance(df.schema[column].dataType, T.StringType):
         return (F.col(column) > F.lit(after)) & exact
     return exact
@@ -31,7 +35,7 @@ def after_day_filter(df: DataFrame, column: str, after: str) -> Column:
 
 def on_or_before_day_filter(df: DataFrame, column: str, day: str) -> Column:
     d = dt.date.fromisoformat(day)
-    exact = F.to_date(F.col(column)) <= F.lit(d)
+    exact = day_of(column) <= F.lit(d)
     if isinstance(df.schema[column].dataType, T.StringType):
         nxt = (d + dt.timedelta(days=1)).isoformat()
         return (F.col(column) < F.lit(nxt)) & exact
@@ -43,4 +47,4 @@ def decay_weight(column: str | Column, factor: float, as_of: dt.date) -> Column:
 
     Days after ``as_of`` get weights above 1; the weight filters nothing.
     """
-    return F.pow(F.lit(float(factor)), F.datediff(F.lit(as_of), F.to_date(column)).cast("double"))
+    return F.pow(F.lit(float(factor)), F.datediff(F.lit(as_of), day_of(column)).cast("double"))

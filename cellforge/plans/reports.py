@@ -143,12 +143,13 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_entity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 users holding the most click log rows, with their share of all rows.
 
-    The table's row count is a scalar subquery; no join is needed to attach it.
+    The table's row count is a scalar subquery over the same per-user counts
+    (null userids included), so the log is scanned once and no join is needed.
     """
-    log = _log(spark, data_dir)
-    total = log.select(F.count(F.lit(1))).scalar()
-    counts = key_counts(log.select("userid"), "userid").where(F.col("userid").isNotNull())
-    best = top_n(counts, [F.col("actions").desc(), F.col("userid").asc()], 20)
+    counts = key_counts(_log(spark, data_dir).select("userid"), "userid")
+    total = counts.select(F.sum("actions")).scalar()
+    best = top_n(counts.where(F.col("userid").isNotNull()),
+                 [F.col("actions").desc(), F.col("userid").asc()], 20)
     return best.select(F.col("rnk").cast("int").alias("rnk"), "userid", "actions",
                        (F.col("actions") / total).alias("share"))
 
