@@ -71,18 +71,22 @@ def compute_features(df: DataFrame, spec: FeatureSpec,
         full = (1 << n) - 1
         gids = [full ^ (1 << (n - 1 - i)) for i in range(n)]
 
-    aggs, post = [], []
+    aggs, staged, post = [], [], []
     for i, c in enumerate(calcs):
         present = (F.col(GID) == gids[i]) & F.col(_dim_col(i)).isNotNull()
         cells_name = f"__n{i}"
         aggs.append(stats.cells_agg(present).alias(cells_name))
         needs_pairs = {t.column for t in c.tasks if t.stat in ("rate", "concat", "percentile")}
+        needs_sorted = {t.column for t in c.tasks if t.stat == "percentile"}
         for m in c.measures:
             j = measures.index(m)
             v = F.col(_sum_col(j))
             aggs.append(stats.total_agg(v, present).alias(f"__t{i}_{j}"))
             if m in needs_pairs:
                 aggs.append(stats.pairs_agg(F.col(_dim_col(i)), v, present).alias(f"__p{i}_{j}"))
+            if m in needs_sorted:
+                # Sorted once per entity as its own column; every percentile reads it.
+                staged.append(stats.sorted_values(F.col(f"__p{i}_{j}")).alias(f"__s{i}_{j}"))
         for t in c.tasks:
             j = measures.index(t.column)
             total, pairs, count = F.col(f"__t{i}_{j}"), F.col(f"__p{i}_{j}"), F.col(cells_name)
@@ -95,9 +99,11 @@ def compute_features(df: DataFrame, spec: FeatureSpec,
             elif t.stat == "concat":
                 e = stats.concat_of(pairs)
             else:
-                e = stats.percentiles_of(stats.sorted_values(pairs), t.probabilities)
+                e = stats.percentiles_of(F.col(f"__s{i}_{j}"), t.probabilities)
             post.append(e.alias(_task_col(i, t.name)))
     summary = cells.groupBy(*keys).agg(*aggs)
+    if staged:
+        summary = summary.select("*", *staged)
     return summary.select(*keys, *post)
 
 
