@@ -94,6 +94,8 @@ def compute_features(df: DataFrame, spec: FeatureSpec,
                 e = total.cast("double")
             elif t.stat == "mean":
                 e = stats.mean_of(total, count)
+            elif t.stat == "cells":
+                e = count
             elif t.stat == "rate":
                 e = stats.rate_of(pairs, total)
             elif t.stat == "concat":

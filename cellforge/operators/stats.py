@@ -6,6 +6,7 @@ projection after the aggregate:
 
 * sum: sum of v, 0 without cells;
 * mean: sum of v / n, null without cells;
+* cells: n, the number of observed cells;
 * rate: map d -> v / sum of v, or d -> v when the sum is 0; empty without cells;
 * concat: map d -> v; empty without cells;
 * percentile: for each probability p, sorted(v)[ceil((n - 1) * p)], zero-based

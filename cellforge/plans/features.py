@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.functions.numbers import double_text, fixed_text, is_decimal_text
-from cellforge.operators import stats
 from cellforge.operators.calculator import all_features, calculator_view, compute_features, \
     feature_calculator
 from cellforge.operators.cells import WEIGHT, cell_sums, prepare_rows
@@ -77,13 +76,8 @@ def user_click_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_category_click_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean statistic with its cell count: total click / number of categories touched."""
-    spec = click_spec("category", [("mean", "click", "mean")])
-    rows = prepare_rows(click_log(spark, data_dir), spec)
-    cells = cell_sums(rows, ["userid"], "category", {"v": "click"})
-    present = F.col("category").isNotNull()
-    per_user = cells.groupBy("userid").agg(stats.cells_agg(present).alias("cells"),
-                                           stats.total_agg(F.col("v"), present).alias("total"))
-    return per_user.select("userid", "cells", stats.mean_of(F.col("total"), F.col("cells")).alias("mean"))
+    spec = click_spec("category", [("cells", "click", "cells"), ("mean", "click", "mean")])
+    return feature_calculator(click_log(spark, data_dir), spec)
 
 
 def user_category_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:

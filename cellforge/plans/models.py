@@ -318,7 +318,7 @@ def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = FeatureSpec(keys=("userid",), calculators=(
         Calculator("cate_lv1", (Task("click_rate", "click", "rate"), Task("order_rate", "order_num", "rate"))),
         Calculator("data_dt", (Task("click_total", "click", "sum"), Task("order_total", "order_num", "sum"),
-                               Task("daily_clicks", "click", "concat"))),
+                               Task("active_days", "click", "cells"))),
     )).validate()
     feats = all_features(log_rows, spec)
     profile = read_table(spark, data_dir, "user_profile").select("userid", "sex", "ip_area", "client_id")
@@ -327,7 +327,7 @@ def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "userid", "sex", "ip_area", "client_id",
         F.coalesce("click_total", F.lit(0.0)).alias("click_total"),
         F.coalesce("order_total", F.lit(0.0)).alias("order_total"),
-        F.coalesce(F.size("daily_clicks"), F.lit(0)).cast("double").alias("active_days"),
+        F.coalesce("active_days", F.lit(0)).cast("double").alias("active_days"),
         map_slots("click_rate", LV1).alias("click_shares"),
         map_slots("order_rate", LV1).alias("order_shares")).withColumn(
         "activity_vec", dense_vector(F.concat(

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.functions.dates import after_day_filter, on_or_before_day_filter
-from cellforge.operators.reports import key_counts, rolling_day_sum, text_column_quality, top_n, \
-    top_n_per_group
+from cellforge.operators.reports import join_small, key_counts, rolling_day_sum, text_column_quality, \
+    top_n, top_n_per_group
 from cellforge.sources.applog import line_uids
 from cellforge.sources.tables import read_table
 
@@ -82,14 +82,13 @@ def rolling_7day_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_categories_by_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with the most clicks, with their names.
 
-    The category table has a fixed size (one row per category), so it is
-    broadcast to the ten winners.
+    The category table is broadcast to the ten winners after its size is checked.
     """
     totals = (_log(spark, data_dir).where(F.col("category").isNotNull())
               .groupBy("category").agg(F.sum("click").alias("clicks")))
     best = top_n(totals, [F.col("clicks").desc_nulls_last(), F.col("category").asc()], 10)
     names = read_table(spark, data_dir, "category_dim").select("category", "cate_name")
-    return (best.join(F.broadcast(names), "category", "left")
+    return (join_small(best, names, "category", "left")
             .select(F.col("rnk").cast("int").alias("rnk"), "category", "cate_name", "clicks"))
 
 

@@ -25,7 +25,7 @@ TOML layout::
         [[Calculator.task]]
             column = "click"
             name = "category_click_count"
-            stat = "sum"            # sum, mean, rate, concat, percentile
+            stat = "sum"            # sum, mean, cells, rate, concat, percentile
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ import tomllib
 from dataclasses import dataclass, field
 from fractions import Fraction
 
-STATS = ("sum", "mean", "rate", "concat", "percentile")
+STATS = ("sum", "mean", "cells", "rate", "concat", "percentile")
 
 DECILES: tuple[Fraction, ...] = tuple(Fraction(k, 10) for k in range(1, 11))
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from cellforge.functions.vectors import parse_feature_text, parse_sparse_text

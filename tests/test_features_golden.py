@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from cellforge.operators.calculator import all_features, compute_features, feature_calculator
+from cellforge.operators.calculator import all_features, feature_calculator
 from cellforge.operators.dimensions import bin_of, fit_edges
 from cellforge.plans.features import render_feature_text
 from cellforge.spec import Calculator, DateRange, FeatureSpec, Task

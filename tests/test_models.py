@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from cellforge.operators.training import auc_evaluator, binary_label, param_grid, split_part, typed_param
