@@ -105,3 +105,174 @@ SELECT p.userid, p.sex, count(d.userid) AS active_days, coalesce(sum(d.clicks),
        coalesce(sum(d.orders), 0) AS orders
 FROM user_profile p LEFT JOIN d ON d.userid = p.userid GROUP BY p.userid, p.sex
 """
+
+
+# ETL tasks showing each class of SQL the runner carries: joins, aggregates,
+# windows, sort and limit, set operations and scalar functions. Each reads the
+# shop tables through views and writes a table of this application's database.
+
+SQL_JOIN_TASK = """
+WITH active AS (
+  SELECT userid, category, click, data_dt FROM log WHERE userid IS NOT NULL AND category IS NOT NULL),
+profiled AS (SELECT a.* FROM active a LEFT SEMI JOIN profile p ON a.userid = p.userid),
+unprofiled AS (SELECT a.* FROM active a LEFT ANTI JOIN profile p ON a.userid = p.userid),
+after_online AS (
+  SELECT a.category, count(*) AS rows_after_online
+  FROM active a JOIN category c ON a.category = c.category AND a.data_dt >= c.online_dt
+  GROUP BY a.category),
+k AS (SELECT category, sum(click) AS clicks FROM profiled GROUP BY category),
+u AS (SELECT category, sum(click) AS clicks FROM unprofiled GROUP BY category)
+SELECT coalesce(c.category, u.category) AS category, c.cate_name, k.clicks AS profiled_clicks,
+       u.clicks AS unprofiled_clicks, coalesce(o.rows_after_online, 0) AS rows_after_online
+FROM category c
+LEFT JOIN k ON k.category = c.category
+FULL OUTER JOIN u ON u.category = c.category
+LEFT JOIN after_online o ON o.category = coalesce(c.category, u.category)
+"""
+
+SQL_AGGREGATE_TASK = """
+SELECT device, cate_lv1, grouping_id(device, cate_lv1) AS gid, count(DISTINCT userid) AS users,
+       sum(click) AS clicks, count(*) AS actions
+FROM log
+GROUP BY GROUPING SETS ((device, cate_lv1), (device), ())
+HAVING count(*) >= 10
+"""
+
+SQL_WINDOW_TASK = """
+WITH d AS (SELECT userid, data_dt, sum(click) AS clicks FROM log WHERE userid IS NOT NULL
+           GROUP BY userid, data_dt)
+SELECT userid, data_dt, clicks,
+       rank() OVER (PARTITION BY userid ORDER BY clicks DESC NULLS LAST) AS day_rank,
+       lag(clicks) OVER (PARTITION BY userid ORDER BY data_dt) AS prev_clicks,
+       sum(clicks) OVER (PARTITION BY userid ORDER BY data_dt ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+         AS clicks_3_rows
+FROM d
+"""
+
+SQL_SORT_LIMIT_TASK = """
+SELECT userid, count(*) AS actions, sum(click) AS clicks
+FROM log WHERE userid IS NOT NULL
+GROUP BY userid ORDER BY actions DESC, userid LIMIT 50
+"""
+
+SQL_SET_OPS_TASK = """
+SELECT userid, 'profiled clicker' AS kind FROM (
+  SELECT userid FROM log WHERE click > 0 INTERSECT SELECT userid FROM profile)
+UNION
+SELECT userid, 'label without profile' AS kind FROM (
+  SELECT userid FROM labels EXCEPT SELECT userid FROM profile)
+"""
+
+SQL_SCALARS_TASK = """
+SELECT log_id,
+       lower(trim(get_json_object(trim(line), '$.act'))) AS act,
+       upper(substr(get_json_object(trim(line), '$.os'), 1, 3)) AS os_code,
+       length(line) AS line_length,
+       size(split(get_json_object(trim(line), '$.ts'), ' ')) AS ts_parts,
+       try_to_date(substr(get_json_object(trim(line), '$.ts'), 1, 10)) AS event_day,
+       date_add(to_date(recv_time), 7) AS keep_until,
+       round(sqrt(abs(coalesce(try_cast(get_json_object(trim(line), '$.n') AS double), 0))), 4) AS n_root,
+       element_at(map('click', 1, 'order', 2, 'view', 3, 'fav', 4),
+                  lower(trim(get_json_object(trim(line), '$.act')))) AS act_code
+FROM app_log
+"""
+
+
+def _run_one(spark: SparkSession, data_dir: str, name: str, sql: str, views: list[tuple[str, str]]) -> DataFrame:
+    db = session_database(spark)
+    task = EtlTask(output=f"{db}.{name}", sql=sql, drop=True, name=name)
+    spec = EtlSpec((EtlBlock(tuple(ViewSource("parquet", table_path(data_dir, t), v) for t, v in views),
+                             (task,)),))
+    (out,) = run_etl(spark, spec)
+    return spark.table(out)
+
+
+def etl_sql_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: clicks of profiled and unprofiled users (semi and anti joins), names
+    (left and full outer joins) and rows after the category went online (a non-equi join)."""
+    return _run_one(spark, data_dir, "category_joins", SQL_JOIN_TASK,
+                    [("user_click_order", "log"), ("user_profile", "profile"), ("category_dim", "category")])
+
+
+def etl_sql_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users, clicks and rows over grouping sets of device and cate_lv1, with HAVING."""
+    return _run_one(spark, data_dir, "device_sets", SQL_AGGREGATE_TASK, [("user_click_order", "log")])
+
+
+def etl_sql_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and day: rank of the day's clicks, the previous day's clicks and a three-row sum."""
+    return _run_one(spark, data_dir, "user_day_windows", SQL_WINDOW_TASK, [("user_click_order", "log")])
+
+
+def etl_sql_sort_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 users with the most rows (ties by userid)."""
+    return _run_one(spark, data_dir, "busiest_users", SQL_SORT_LIMIT_TASK, [("user_click_order", "log")])
+
+
+def etl_sql_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiled clickers (intersection) united with labelled users lacking a profile (difference)."""
+    return _run_one(spark, data_dir, "user_sets", SQL_SET_OPS_TASK,
+                    [("user_click_order", "log"), ("user_profile", "profile"), ("user_labels", "labels")])
+
+
+def etl_sql_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """String, date, math, array, map and JSON functions over the raw app log lines."""
+    return _run_one(spark, data_dir, "app_line_scalars", SQL_SCALARS_TASK, [("app_log_raw", "app_log")])
+
+
+# Reference SQL of the tasks above (DuckDB dialect, tables as views under their names).
+
+SQL_JOIN_SQL = """
+WITH active AS (
+  SELECT userid, category, click, data_dt FROM user_click_order WHERE userid IS NOT NULL AND category IS NOT NULL),
+profiled AS (SELECT a.* FROM active a WHERE EXISTS (SELECT 1 FROM user_profile p WHERE p.userid = a.userid)),
+unprofiled AS (SELECT a.* FROM active a WHERE NOT EXISTS (SELECT 1 FROM user_profile p WHERE p.userid = a.userid)),
+after_online AS (
+  SELECT a.category, count(*) AS rows_after_online
+  FROM active a JOIN category_dim c ON a.category = c.category AND a.data_dt >= c.online_dt
+  GROUP BY a.category),
+k AS (SELECT category, sum(click) AS clicks FROM profiled GROUP BY category),
+u AS (SELECT category, sum(click) AS clicks FROM unprofiled GROUP BY category)
+SELECT coalesce(c.category, u.category) AS category, c.cate_name, k.clicks AS profiled_clicks,
+       u.clicks AS unprofiled_clicks, coalesce(o.rows_after_online, 0) AS rows_after_online
+FROM category_dim c
+LEFT JOIN k ON k.category = c.category
+FULL OUTER JOIN u ON u.category = c.category
+LEFT JOIN after_online o ON o.category = coalesce(c.category, u.category)
+"""
+
+SQL_AGGREGATE_SQL = """
+SELECT device, cate_lv1, grouping(device, cate_lv1) AS gid, count(DISTINCT userid) AS users,
+       sum(click) AS clicks, count(*) AS actions
+FROM user_click_order
+GROUP BY GROUPING SETS ((device, cate_lv1), (device), ())
+HAVING count(*) >= 10
+"""
+
+SQL_WINDOW_SQL = SQL_WINDOW_TASK.replace("FROM log", "FROM user_click_order")
+
+SQL_SORT_LIMIT_SQL = SQL_SORT_LIMIT_TASK.replace("FROM log", "FROM user_click_order")
+
+SQL_SET_OPS_SQL = """
+SELECT userid, 'profiled clicker' AS kind FROM (
+  SELECT userid FROM user_click_order WHERE click > 0 INTERSECT SELECT userid FROM user_profile)
+UNION
+SELECT userid, 'label without profile' AS kind FROM (
+  SELECT userid FROM user_labels EXCEPT SELECT userid FROM user_profile)
+"""
+
+SQL_SCALARS_SQL = """
+WITH j AS (SELECT log_id, recv_time, line, CASE WHEN try(json_valid(trim(line))) THEN trim(line) END AS t
+           FROM app_log_raw)
+SELECT log_id,
+       lower(trim(json_extract_string(t, '$.act'))) AS act,
+       upper(substr(json_extract_string(t, '$.os'), 1, 3)) AS os_code,
+       length(line) AS line_length,
+       len(string_split(json_extract_string(t, '$.ts'), ' ')) AS ts_parts,
+       TRY_CAST(substr(json_extract_string(t, '$.ts'), 1, 10) AS DATE) AS event_day,
+       (recv_time::DATE + 7)::DATE AS keep_until,
+       round(sqrt(abs(coalesce(TRY_CAST(json_extract_string(t, '$.n') AS DOUBLE), 0))), 4) AS n_root,
+       CASE lower(trim(json_extract_string(t, '$.act'))) WHEN 'click' THEN 1 WHEN 'order' THEN 2
+         WHEN 'view' THEN 3 WHEN 'fav' THEN 4 END AS act_code
+FROM j
+"""

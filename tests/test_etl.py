@@ -23,7 +23,14 @@ def con(sf001):
     (etl_tasks.etl_replace_table, etl_tasks.DAILY_ACTIVITY_SQL),
     (etl_tasks.table_json_export, etl_tasks.DAILY_ACTIVITY_SQL),
     (etl_tasks.etl_task_chain, etl_tasks.USER_ACTIVITY_SQL),
-], ids=["create", "replace", "json_export", "chain"])
+    (etl_tasks.etl_sql_join, etl_tasks.SQL_JOIN_SQL),
+    (etl_tasks.etl_sql_aggregate, etl_tasks.SQL_AGGREGATE_SQL),
+    (etl_tasks.etl_sql_window, etl_tasks.SQL_WINDOW_SQL),
+    (etl_tasks.etl_sql_sort_limit, etl_tasks.SQL_SORT_LIMIT_SQL),
+    (etl_tasks.etl_sql_set_ops, etl_tasks.SQL_SET_OPS_SQL),
+    (etl_tasks.etl_sql_scalars, etl_tasks.SQL_SCALARS_SQL),
+], ids=["create", "replace", "json_export", "chain", "joins", "aggregates", "windows", "sort_limit",
+        "set_ops", "scalars"])
 def test_etl_query_matches_reference_sql(spark, sf001, con, query, sql):
     assert_same(query(spark, sf001), con, sql)
 
