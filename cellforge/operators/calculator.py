@@ -6,14 +6,15 @@ calculators over one source share a single scan: their cells are formed in
 one ``groupingSets`` aggregate (one exchange) and summarised in one
 ``groupBy`` over the entity (a second exchange), whatever the number of
 calculators and tasks. Both exchanges move partially aggregated cells, never
-raw events, and the per-entity list statistics hold one entry per dimension
+raw events. The map statistics (rate, concat) hold one entry per dimension
 value, so their size is bounded by the dimension's cardinality, not by the
-entity's row count.
+entity's row count; percentiles without such a map rank the cells with a
+sorted, spillable window instead of a list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellforge.operators import stats
@@ -71,22 +72,38 @@ def compute_features(df: DataFrame, spec: FeatureSpec,
         full = (1 << n) - 1
         gids = [full ^ (1 << (n - 1 - i)) for i in range(n)]
 
+    # A per-entity list of cells is built only where the output is such a list
+    # (rate, concat); a percentile then reads it sorted. Other percentiles
+    # rank the entity's cells with a window, a sorted and spillable pass, so a
+    # percentile over a high-cardinality dimension never holds all of a hot
+    # entity's cells in memory. The cells are then moved to their entity once,
+    # and the window and the summary both use that partitioning.
+    listed = {(i, m) for i, c in enumerate(calcs) for t in c.tasks if t.stat in ("rate", "concat")
+              for m in [t.column]}
+    ranked = [(i, measures.index(m)) for i, c in enumerate(calcs)
+              for m in dict.fromkeys(t.column for t in c.tasks if t.stat == "percentile")
+              if (i, m) not in listed]
+    if ranked:
+        cells = cells.repartition(*keys)
+        for i, j in ranked:
+            part = Window.partitionBy(*keys, GID, F.col(_dim_col(i)).isNull())
+            cells = (cells.withColumn(f"__r{i}_{j}", F.row_number().over(part.orderBy(_sum_col(j))) - 1)
+                     .withColumn(f"__m{i}_{j}", F.count(F.lit(1)).over(part)))
+
     aggs, staged, post = [], [], []
     for i, c in enumerate(calcs):
         present = (F.col(GID) == gids[i]) & F.col(_dim_col(i)).isNotNull()
         cells_name = f"__n{i}"
         aggs.append(stats.cells_agg(present).alias(cells_name))
-        needs_pairs = {t.column for t in c.tasks if t.stat in ("rate", "concat", "percentile")}
-        needs_sorted = {t.column for t in c.tasks if t.stat == "percentile"}
         for m in c.measures:
             j = measures.index(m)
             v = F.col(_sum_col(j))
             aggs.append(stats.total_agg(v, present).alias(f"__t{i}_{j}"))
-            if m in needs_pairs:
+            if (i, m) in listed:
                 aggs.append(stats.pairs_agg(F.col(_dim_col(i)), v, present).alias(f"__p{i}_{j}"))
-            if m in needs_sorted:
-                # Sorted once per entity as its own column; every percentile reads it.
-                staged.append(stats.sorted_values(F.col(f"__p{i}_{j}")).alias(f"__s{i}_{j}"))
+                if any(t.stat == "percentile" and t.column == m for t in c.tasks):
+                    # Sorted once per entity as its own column; every percentile reads it.
+                    staged.append(stats.sorted_values(F.col(f"__p{i}_{j}")).alias(f"__s{i}_{j}"))
         for t in c.tasks:
             j = measures.index(t.column)
             total, pairs, count = F.col(f"__t{i}_{j}"), F.col(f"__p{i}_{j}"), F.col(cells_name)
@@ -100,8 +117,16 @@ def compute_features(df: DataFrame, spec: FeatureSpec,
                 e = stats.rate_of(pairs, total)
             elif t.stat == "concat":
                 e = stats.concat_of(pairs)
-            else:
+            elif (i, t.column) in listed:
                 e = stats.percentiles_of(F.col(f"__s{i}_{j}"), t.probabilities)
+            else:
+                names = []
+                for k, p in enumerate(t.probabilities):
+                    name = f"__q{i}_{j}_{t.name}_{k}"
+                    aggs.append(stats.ranked_value_agg(
+                        F.col(_sum_col(j)), F.col(f"__r{i}_{j}"), F.col(f"__m{i}_{j}"), p, present).alias(name))
+                    names.append(name)
+                e = F.array(*[F.col(nm) for nm in names])
             post.append(e.alias(_task_col(i, t.name)))
     summary = cells.groupBy(*keys).agg(*aggs)
     if staged:

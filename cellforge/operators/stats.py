@@ -81,3 +81,13 @@ def exact_rank(n: Column, a: int, b: int) -> Column:
     numer = (n - F.lit(1)) * F.lit(a).cast("long") + F.lit(b - 1).cast("long")
     whole = numer - F.pmod(numer, F.lit(b).cast("long"))
     return (whole / F.lit(b).cast("long")).cast("long")
+
+
+def ranked_value_agg(v: Column, rank: Column, n: Column, p: Fraction, present: Column) -> Column:
+    """Aggregate picking sorted(v)[ceil((n - 1) * p)] from cells ranked 0..n-1 by v.
+
+    ``rank`` and ``n`` come from a window over the entity's present cells;
+    the result is 0.0 when the entity has no cell.
+    """
+    target = exact_rank(n.cast("long"), p.numerator, p.denominator)
+    return F.coalesce(F.max(F.when(present & (rank == target), v.cast("double"))), F.lit(0.0))

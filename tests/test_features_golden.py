@@ -217,3 +217,10 @@ def test_more_tasks_or_calculators_add_no_exchange(spark, sf001):
     assert n_one == n_many == n_two_calcs == 2
     for p in (_plan(feature_calculator(log, many)), _plan(all_features(log, fq.shop_spec()))):
         assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_window_and_list_percentiles_agree(random_log):
+    # Percentile alone ranks cells with a window; beside a rate it reads the sorted cell list.
+    alone = by_user(feature_calculator(random_log, spec([("per", "percentile")])))
+    listed = by_user(feature_calculator(random_log, spec([("per", "percentile"), ("rate", "rate")])))
+    assert {u: r.per for u, r in alone.items()} == {u: r.per for u, r in listed.items()}
