@@ -28,7 +28,7 @@ CLICK_LOG = "user_click_order"
 CUTOFF = "2026-07-31"
 AS_OF = "2026-08-29"
 DECAY = 0.9
-REFERENCE_PERCENTILES = tuple(Fraction(k, 1000) for k in range(1, 11))
+COMPATIBILITY_PERCENTILES = tuple(Fraction(k, 1000) for k in range(1, 11))
 
 
 def shop_spec() -> FeatureSpec:
@@ -98,10 +98,10 @@ def user_category_click_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_calculator(click_log(spark, data_dir), spec)
 
 
-def reference_rank_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def compatibility_rank_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compatibility percentiles: probabilities k/1000, as earlier feature files used."""
     spec = click_spec("category", [("per_ref", "click", "percentile")],
-                      probabilities=REFERENCE_PERCENTILES)
+                      probabilities=COMPATIBILITY_PERCENTILES)
     return feature_calculator(click_log(spark, data_dir), spec)
 
 
@@ -307,7 +307,7 @@ USER_CLICK_DECILES_SQL = _IN_RANGE + """
 SELECT userid, list_transform(range(1, 11), lambda k: CASE WHEN n = 0 THEN 0.0
   ELSE s[((n - 1) * k + 9) // 10 + 1] END) AS per FROM u"""
 
-REFERENCE_RANK_DECILES_SQL = _IN_RANGE + """
+COMPATIBILITY_RANK_DECILES_SQL = _IN_RANGE + """
 SELECT userid, list_transform(range(1, 11), lambda k: CASE WHEN n = 0 THEN 0.0
   ELSE s[((n - 1) * k + 999) // 1000 + 1] END) AS per_ref FROM u"""
 

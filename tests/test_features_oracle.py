@@ -15,7 +15,7 @@ CASES = [
     (fq.user_category_click_rate, fq.USER_CLICK_RATES_SQL, 9),
     (fq.user_category_click_concat, fq.USER_CLICK_CONCATS_SQL, 9),
     (fq.user_category_click_deciles, fq.USER_CLICK_DECILES_SQL, 9),
-    (fq.reference_rank_deciles, fq.REFERENCE_RANK_DECILES_SQL, 9),
+    (fq.compatibility_rank_deciles, fq.COMPATIBILITY_RANK_DECILES_SQL, 9),
     (fq.decay_weights, fq.DECAY_WEIGHTS_SQL, 9),
     (fq.decayed_category_cell_sums, fq.DECAYED_CELL_SUMS_SQL, 8),
     (fq.amount_bin_edges, fq.AMOUNT_BIN_EDGES_SQL, 9),
