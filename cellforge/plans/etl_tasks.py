@@ -112,16 +112,20 @@ FROM user_profile p LEFT JOIN d ON d.userid = p.userid GROUP BY p.userid, p.sex
 # shop tables through views and writes a table of this application's database.
 
 SQL_JOIN_TASK = """
-WITH active AS (
-  SELECT userid, category, click, data_dt FROM log WHERE userid IS NOT NULL AND category IS NOT NULL),
-profiled AS (SELECT a.* FROM active a LEFT SEMI JOIN profile p ON a.userid = p.userid),
-unprofiled AS (SELECT a.* FROM active a LEFT ANTI JOIN profile p ON a.userid = p.userid),
+WITH cells AS (
+  SELECT userid, category, sum(click) AS clicks FROM log
+  WHERE userid IS NOT NULL AND category IS NOT NULL GROUP BY userid, category),
+days AS (
+  SELECT category, data_dt, count(*) AS n FROM log
+  WHERE userid IS NOT NULL AND category IS NOT NULL GROUP BY category, data_dt),
+profiled AS (SELECT c.* FROM cells c LEFT SEMI JOIN profile p ON c.userid = p.userid),
+unprofiled AS (SELECT c.* FROM cells c LEFT ANTI JOIN profile p ON c.userid = p.userid),
 after_online AS (
-  SELECT a.category, count(*) AS rows_after_online
-  FROM active a JOIN category c ON a.category = c.category AND a.data_dt >= c.online_dt
-  GROUP BY a.category),
-k AS (SELECT category, sum(click) AS clicks FROM profiled GROUP BY category),
-u AS (SELECT category, sum(click) AS clicks FROM unprofiled GROUP BY category)
+  SELECT d.category, sum(d.n) AS rows_after_online
+  FROM days d JOIN category c ON d.category = c.category AND d.data_dt >= c.online_dt
+  GROUP BY d.category),
+k AS (SELECT category, sum(clicks) AS clicks FROM profiled GROUP BY category),
+u AS (SELECT category, sum(clicks) AS clicks FROM unprofiled GROUP BY category)
 SELECT coalesce(c.category, u.category) AS category, c.cate_name, k.clicks AS profiled_clicks,
        u.clicks AS unprofiled_clicks, coalesce(o.rows_after_online, 0) AS rows_after_online
 FROM category c
@@ -189,7 +193,12 @@ def _run_one(spark: SparkSession, data_dir: str, name: str, sql: str, views: lis
 
 def etl_sql_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: clicks of profiled and unprofiled users (semi and anti joins), names
-    (left and full outer joins) and rows after the category went online (a non-equi join)."""
+    (left and full outer joins) and rows after the category went online (a non-equi join).
+
+    Log rows are summed per (user, category) and per (category, day) before any
+    join, so a user holding a large share of the log reaches the joins as one
+    row per category.
+    """
     return _run_one(spark, data_dir, "category_joins", SQL_JOIN_TASK,
                     [("user_click_order", "log"), ("user_profile", "profile"), ("category_dim", "category")])
 
