@@ -308,9 +308,15 @@ def lr_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
 LV1 = 12
 
 
+RECENT_AFTER = "2026-08-15"
+SPAN_END = "2026-08-29"
+
+
 def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per profile user over all log rows: click and order totals, active days, and the
-    click and order shares over cate_lv1 0..11 (zeros without activity)."""
+    """Per profile user over all log rows: click, order and amount totals, active days,
+    the click and order shares over cate_lv1 0..11, clicks and orders of the last
+    two weeks and days since the last active day (zeros, or a large gap, without
+    activity)."""
     from cellforge.operators.calculator import all_features
     from cellforge.spec import Calculator, FeatureSpec, Task
 
@@ -318,21 +324,36 @@ def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = FeatureSpec(keys=("userid",), calculators=(
         Calculator("cate_lv1", (Task("click_rate", "click", "rate"), Task("order_rate", "order_num", "rate"))),
         Calculator("data_dt", (Task("click_total", "click", "sum"), Task("order_total", "order_num", "sum"),
-                               Task("active_days", "click", "cells"))),
+                               Task("amount_total", "amount", "sum"), Task("active_days", "click", "cells"))),
     )).validate()
     feats = all_features(log_rows, spec)
+    day = F.try_to_date("data_dt")
+    recent_flag = day > F.lit(RECENT_AFTER).cast("date")
+    recency = (log_rows.where(F.col("userid").isNotNull()).groupBy("userid").agg(
+        F.coalesce(F.sum(F.when(recent_flag, F.col("click"))), F.lit(0)).cast("double").alias("recent_clicks"),
+        F.coalesce(F.sum(F.when(recent_flag, F.col("order_num"))), F.lit(0)).cast("double").alias("recent_orders"),
+        F.datediff(F.lit(SPAN_END).cast("date"), F.max(day)).cast("double").alias("idle_days")))
     profile = read_table(spark, data_dir, "user_profile").select("userid", "sex", "ip_area", "client_id")
-    j = profile.join(feats, "userid", "left")
+    j = profile.join(feats, "userid", "left").join(recency, "userid", "left")
     return j.select(
         "userid", "sex", "ip_area", "client_id",
         F.coalesce("click_total", F.lit(0.0)).alias("click_total"),
         F.coalesce("order_total", F.lit(0.0)).alias("order_total"),
+        F.coalesce("amount_total", F.lit(0.0)).alias("amount_total"),
         F.coalesce("active_days", F.lit(0)).cast("double").alias("active_days"),
+        F.coalesce("recent_clicks", F.lit(0.0)).alias("recent_clicks"),
+        F.coalesce("recent_orders", F.lit(0.0)).alias("recent_orders"),
+        F.coalesce("idle_days", F.lit(365.0)).alias("idle_days"),
         map_slots("click_rate", LV1).alias("click_shares"),
         map_slots("order_rate", LV1).alias("order_shares")).withColumn(
         "activity_vec", dense_vector(F.concat(
             F.array(F.log1p(F.greatest("click_total", F.lit(0.0))),
-                    F.log1p(F.greatest("order_total", F.lit(0.0))), F.col("active_days")),
+                    F.log1p(F.greatest("order_total", F.lit(0.0))), F.col("active_days"),
+                    F.log1p(F.greatest("recent_clicks", F.lit(0.0))),
+                    F.log1p(F.greatest("recent_orders", F.lit(0.0))),
+                    F.log1p(F.greatest("idle_days", F.lit(0.0))),
+                    F.log1p(F.greatest("amount_total", F.lit(0.0))),
+                    (F.col("active_days") == 0).cast("double")),
             F.col("click_shares"), F.col("order_shares"))))
 
 
