@@ -31,10 +31,10 @@ SCHEMA = "userid string, category int, clicks bigint, orders bigint, actions big
 
 def day_cells(log_df: DataFrame, arrival_day: dt.date) -> DataFrame:
     """One arrival day's rows summed per (userid, category, data_dt)."""
-    start = dt.datetime.combine(arrival_day, dt.time())
-    end = start + dt.timedelta(days=1)
-    rows = log_df.where((F.col("log_time") >= F.lit(start).cast("timestamp_ntz"))
-                        & (F.col("log_time") < F.lit(end).cast("timestamp_ntz"))
+    # Bounds as text cast to timestamp_ntz: no session time zone is involved.
+    start = F.lit(f"{arrival_day.isoformat()} 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{(arrival_day + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+    rows = log_df.where((F.col("log_time") >= start) & (F.col("log_time") < end)
                         & F.col("userid").isNotNull() & F.col("category").isNotNull())
     return rows.groupBy(*KEYS).agg(F.sum("click").alias("clicks"), F.sum("order_num").alias("orders"),
                                    F.count(F.lit(1)).alias("actions"))
