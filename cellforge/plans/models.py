@@ -12,6 +12,9 @@ Model job TOML layout::
     [[Algo]]
         name = "lr"
         modelpath = "/shared/models/lr"
+        datapath = "/shared/train_libsvm"     # LIBSVM files, or a table with format = "table"
+        format = "libsvm"
+        dicTable = "feature_dict"             # optional: its row count is the vector width
         outPutTable = "predictions"
         [[Algo.Params]]
             name = "regParam"
@@ -28,6 +31,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,10 +208,22 @@ def labeled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class AlgoSpec:
+    """One ``[[Algo]]`` block: algorithm, model folder, tuning grid and inputs.
+
+    Training data is either LIBSVM files at ``datapath`` (``format = "libsvm"``,
+    one-based indices) or a table of text samples (``format = "table"``:
+    sample_id, label, features text). The vector width comes from the row
+    count of ``dicTable`` when given; LIBSVM input is otherwise sized by the
+    files when training and by the model when predicting.
+    """
+
     name: str
     modelpath: str
     params: dict[str, list] = field(default_factory=dict)
     out_table: str | None = None
+    datapath: str | None = None
+    data_format: str = "libsvm"
+    dic_table: str | None = None
 
 
 def parse_algo_specs(text: str) -> list[AlgoSpec]:
@@ -220,10 +236,34 @@ def parse_algo_specs(text: str) -> list[AlgoSpec]:
         for p in a.get("Params", []):
             params[p["name"]] = [typed_param(p["name"], p["type"], v.strip())
                                  for v in str(p["value"]).split(",")]
-        specs.append(AlgoSpec(a["name"], a["modelpath"], params, a.get("outPutTable")))
+        fmt = a.get("format", "libsvm")
+        if fmt not in ("libsvm", "table"):
+            raise ValueError(f"unknown data format {fmt!r}; use libsvm or table")
+        specs.append(AlgoSpec(a["name"], a["modelpath"], params, a.get("outPutTable"), a.get("datapath"),
+                              fmt, a.get("dicTable")))
     return specs
 
 
+def spec_width(spark: SparkSession, spec: AlgoSpec) -> int | None:
+    """Vector width from the dictionary table's row count, if the spec names one."""
+    return spark.table(spec.dic_table).count() if spec.dic_table else None
+
+
+def load_samples(spark: SparkSession, spec: AlgoSpec, width: int | None) -> DataFrame:
+    """The spec's training data as (sample_id, label, features text or vector)."""
+    if not spec.datapath:
+        raise ValueError("the model spec names no datapath and no samples were given")
+    if spec.data_format == "table":
+        return spark.table(spec.datapath)
+    reader = spark.read.format("libsvm")
+    if width:
+        reader = reader.option("numFeatures", int(width))
+    data = reader.load(spec.datapath)
+    # LIBSVM rows carry no id; a hash of the row's label and values identifies it.
+    return data.select(F.xxhash64("label", vector_to_array(F.col("features"))).alias("sample_id"),
+                       "label", "features")
+
+
 @dataclass
 class TrainResult:
     candidates: DataFrame
@@ -231,22 +271,38 @@ class TrainResult:
     model_path: str
 
 
-def run_model_job(spark: SparkSession, spec: AlgoSpec, mode: str, samples: DataFrame, width: int):
+def _accepted_samples(samples: DataFrame, width: int | None) -> tuple[DataFrame, DataFrame]:
+    """(parsed with reasons, accepted) for text samples; vectors pass as they are."""
+    if isinstance(samples.schema["features"].dataType, VectorUDT):
+        parsed = samples.select("sample_id", F.col("label").cast("double").alias("label"), "features",
+                                F.lit(None).cast("string").alias("reason"))
+        return parsed, samples.select("sample_id", F.col("label").cast("double").alias("label"), "features")
+    if not width:
+        raise ValueError("text samples need a vector width (dicTable or an explicit width)")
+    parsed = parse_training_text(samples, width)
+    return parsed, accepted(parsed)
+
+
+def run_model_job(spark: SparkSession, spec: AlgoSpec, mode: str, samples: DataFrame | None = None,
+                  width: int | None = None):
     """``train``: tune, refit the best candidate on all samples and save it.
     ``predict``: load the saved model and score; predictions go to ``outPutTable``."""
     if mode not in ("train", "predict"):
         raise ValueError(f"unknown mode {mode!r}; use train or predict")
     estimator = ESTIMATORS[spec.name]()
+    width = width or spec_width(spark, spec)
     if mode == "train":
-        parsed = parse_training_text(samples, width).persist()
+        if samples is None:
+            samples = load_samples(spark, spec, width)
+        parsed, data = _accepted_samples(samples, width)
+        data = data.persist()
         try:
             n_rejected = parsed.where(F.col("reason").isNotNull()).count()
             log.info("dropped %d samples with unusable label or features", n_rejected)
-            data = accepted(parsed)
             params = spec.params or {"regParam": [estimator.getRegParam()]}
             result = grid_search(estimator, params, data, "sample_id", 0.8, SEED)
         finally:
-            parsed.unpersist()
+            data.unpersist()
         save_model(result.best_model, spec.modelpath)
         rows = [(float(c.get("regParam", estimator.getRegParam())),
                  float(c.get("elasticNetParam", estimator.getElasticNetParam())), float(s),
@@ -256,9 +312,14 @@ def run_model_job(spark: SparkSession, spec: AlgoSpec, mode: str, samples: DataF
                                             "chosen boolean")
         return TrainResult(table, n_rejected, spec.modelpath)
     model = LogisticRegressionModel.load(spec.modelpath)
-    features = parse_feature_text(F.col("features"), model.numFeatures)
-    rows = samples.select("sample_id", features.getField("vector").alias("features")).where(
-        F.col("features").isNotNull())
+    if samples is None:
+        samples = load_samples(spark, spec, model.numFeatures)
+    if isinstance(samples.schema["features"].dataType, VectorUDT):
+        rows = samples.select("sample_id", "features")
+    else:
+        features = parse_feature_text(F.col("features"), model.numFeatures)
+        rows = samples.select("sample_id", features.getField("vector").alias("features")).where(
+            F.col("features").isNotNull())
     preds = score(model, rows).select("sample_id", "probability", "prediction")
     if spec.out_table:
         write_table(spark, preds, spec.out_table, replace=True)

@@ -123,3 +123,30 @@ def test_events_to_predictions_scores_unlabelled_profiles(spark, sf001, con):
                        ).fetchone()[0]
     assert len(rows) == want == len({r.userid for r in rows})
     assert all(0.0 <= r.probability <= 1.0 for r in rows)
+
+
+def test_model_job_from_libsvm_files(spark, sf001, tmp_path):
+    mq.libsvm_export(spark, sf001)
+    from cellforge.session import work_path
+    data = work_path(spark, "exports", "train_libsvm")
+    spec = mq.parse_algo_specs(f"""
+[[Algo]]
+    name = "lr"
+    modelpath = "{tmp_path / 'model'}"
+    datapath = "{data}"
+    outPutTable = "libsvm_scores_{tmp_path.name}"
+    [[Algo.Params]]
+        name = "regParam"
+        type = "double"
+        value = "10,0.01"
+    [[Algo.Params]]
+        name = "elasticNetParam"
+        type = "double"
+        value = "1.0"
+""")[0]
+    trained = mq.run_model_job(spark, spec, "train")
+    cands = trained.candidates.collect()
+    assert [r.reg_param for r in cands] == [10.0, 0.01] and cands[0].val_auc == 0.5
+    preds = mq.run_model_job(spark, spec, "predict").collect()
+    n = mq.training_set_from_text(spark, sf001).count()
+    assert len(preds) == n and all(0.0 <= r.probability <= 1.0 for r in preds)
