@@ -8,7 +8,9 @@ old days), and rewrites only those day partitions (dynamic partition
 overwrite), so a run costs the size of the touched days, not of the table.
 
 Every partition carries ``merged_through``, the last arrival day merged into
-it, written together with the data. A rerun of a merged day finds its
+it, written together with the data. A run reads those markers by joining its
+touched days to the table; dynamic partition pruning on ``data_dt`` limits
+that read to the touched partitions. A rerun of a merged day finds its
 partitions already at that day and leaves them alone, and a failed run
 commits nothing, so the table stays as it was. Merged days are also recorded
 in a ``_merged_days`` folder beside the table.
