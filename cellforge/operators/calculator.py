@@ -78,8 +78,7 @@ def compute_features(df: DataFrame, spec: FeatureSpec,
     # percentile over a high-cardinality dimension never holds all of a hot
     # entity's cells in memory. The cells are then moved to their entity once,
     # and the window and the summary both use that partitioning.
-    listed = {(i, m) for i, c in enumerate(calcs) for t in c.tasks if t.stat in ("rate", "concat")
-              for m in [t.column]}
+    listed = {(i, t.column) for i, c in enumerate(calcs) for t in c.tasks if t.stat in ("rate", "concat")}
     ranked = [(i, measures.index(m)) for i, c in enumerate(calcs)
               for m in dict.fromkeys(t.column for t in c.tasks if t.stat == "percentile")
               if (i, m) not in listed]
