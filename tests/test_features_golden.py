@@ -224,3 +224,38 @@ def test_window_and_list_percentiles_agree(random_log):
     alone = by_user(feature_calculator(random_log, spec([("per", "percentile")])))
     listed = by_user(feature_calculator(random_log, spec([("per", "percentile"), ("rate", "rate")])))
     assert {u: r.per for u, r in alone.items()} == {u: r.per for u, r in listed.items()}
+
+
+def _java_double_text(x: float) -> str:
+    """Double.toString for the values in these tables: plain between 1e-3 and 1e7, else scientific."""
+    if x == 0:
+        return "0.0"
+    if 1e-3 <= abs(x) < 1e7:
+        r = repr(float(x))
+        return r if ("." in r or "e" in r) else r + ".0"
+    exp = int(f"{x:.17e}".split("e")[1])
+    return f"{repr(float(x) / 10 ** exp)}E{exp}"
+
+
+def _four(x) -> str:
+    from decimal import ROUND_HALF_UP, Decimal
+    if x is None:
+        return "NaN"
+    q = Decimal(x).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+    return str(q) if q != 0 else "0.0000"
+
+
+def test_rendered_text_matches_exact_formatting_on_a_table(spark, sf001):
+    from cellforge.plans import features as fq
+    feats = feature_calculator(fq.click_log(spark, sf001), fq.click_spec(
+        "category", [("sum", "click", "sum"), ("mean", "click", "mean"), ("rate", "click", "rate"),
+                     ("per", "click", "percentile")]))
+    typed = {r.userid: r for r in feats.collect()}
+    text = {r.userid: r for r in render_feature_text(feats).collect()}
+    assert set(typed) == set(text)
+    for u, r in typed.items():
+        t = text[u]
+        assert t.sum == _java_double_text(r.sum)
+        assert t.mean == _four(r.mean)
+        assert t.rate == ",".join(f"{k}:{_four(v)}" for k, v in sorted(r.rate.items()))
+        assert t.per == ",".join(_java_double_text(v) for v in r.per)
