@@ -56,10 +56,17 @@ def category_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_lv1_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users and rows over every grouping of (device, cate_lv1)."""
-    return (_log(spark, data_dir).cube("device", "cate_lv1")
+    """Distinct users and rows over every grouping of (device, cate_lv1).
+
+    Rows are first summed per (device, cate_lv1, userid), so the cube's
+    expansion and its distinct count read one row per user and group rather
+    than every log row (a hot user becomes a handful of rows).
+    """
+    per_user = _log(spark, data_dir).groupBy("device", "cate_lv1", "userid").agg(
+        F.count(F.lit(1)).alias("n"))
+    return (per_user.cube("device", "cate_lv1")
             .agg(F.grouping_id().cast("int").alias("gid"), F.countDistinct("userid").alias("users"),
-                 F.count(F.lit(1)).alias("actions"))
+                 F.sum("n").alias("actions"))
             .select("device", "cate_lv1", "gid", "users", "actions"))
 
 
