@@ -15,18 +15,24 @@ from cellforge.plans.etl import EtlBlock, EtlSpec, EtlTask, ViewSource, read_jso
 from cellforge.session import run_id, work_path
 from cellforge.sources.tables import table_path
 
+# The task SQL sums rows per user before counting users, so no raw log row is
+# expanded for a distinct count and a hot user reaches the final aggregate as
+# one row per group.
 CATEGORY_CLICKS_TASK_SQL = """
-WITH c AS (
-  SELECT category, sum(click) AS clicks, count(DISTINCT userid) AS users
-  FROM log WHERE category IS NOT NULL GROUP BY category)
+WITH u AS (
+  SELECT category, userid, sum(click) AS clicks FROM log WHERE category IS NOT NULL
+  GROUP BY category, userid),
+c AS (SELECT category, sum(clicks) AS clicks, count(userid) AS users FROM u GROUP BY category)
 SELECT c.category, d.cate_name, c.clicks, c.users
 FROM c LEFT JOIN category d ON d.category = c.category
 """
 
 DAILY_ACTIVITY_TASK_SQL = """
-SELECT data_dt, count(*) AS actions, sum(click) AS clicks, sum(order_num) AS orders,
-       count(DISTINCT userid) AS users
-FROM log GROUP BY data_dt
+WITH u AS (
+  SELECT data_dt, userid, count(*) AS actions, sum(click) AS clicks, sum(order_num) AS orders
+  FROM log GROUP BY data_dt, userid)
+SELECT data_dt, sum(actions) AS actions, sum(clicks) AS clicks, sum(orders) AS orders, count(userid) AS users
+FROM u GROUP BY data_dt
 """
 
 
@@ -135,11 +141,14 @@ LEFT JOIN after_online o ON o.category = coalesce(c.category, u.category)
 """
 
 SQL_AGGREGATE_TASK = """
+WITH u AS (
+  SELECT device, cate_lv1, userid, sum(click) AS clicks, count(*) AS actions FROM log
+  GROUP BY device, cate_lv1, userid)
 SELECT device, cate_lv1, grouping_id(device, cate_lv1) AS gid, count(DISTINCT userid) AS users,
-       sum(click) AS clicks, count(*) AS actions
-FROM log
+       sum(clicks) AS clicks, sum(actions) AS actions
+FROM u
 GROUP BY GROUPING SETS ((device, cate_lv1), (device), ())
-HAVING count(*) >= 10
+HAVING sum(actions) >= 10
 """
 
 SQL_WINDOW_TASK = """
