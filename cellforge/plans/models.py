@@ -35,7 +35,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellforge.functions.vectors import dense_vector, parse_feature_text
+from cellforge.functions.vectors import dense_vector, parse_feature_column, rows_where_null
 from cellforge.operators.encoding import frequency_indexer, map_slots, one_hot
 from cellforge.operators.training import accepted, auc_evaluator, grid_search, parse_training_text, \
     positive_probability, rejected, split_part, typed_param
@@ -317,9 +317,9 @@ def run_model_job(spark: SparkSession, spec: AlgoSpec, mode: str, samples: DataF
     if isinstance(samples.schema["features"].dataType, VectorUDT):
         rows = samples.select("sample_id", "features")
     else:
-        features = parse_feature_text(F.col("features"), model.numFeatures)
-        rows = samples.select("sample_id", features.getField("vector").alias("features")).where(
-            F.col("features").isNotNull())
+        parsed = parse_feature_column(samples.select("sample_id", "features"), "features", model.numFeatures,
+                                      keep=["sample_id"])
+        rows = rows_where_null(parsed, "reason", ["sample_id", "features"])
     preds = score(model, rows).select("sample_id", "probability", "prediction")
     if spec.out_table:
         write_table(spark, preds, spec.out_table, replace=True)
