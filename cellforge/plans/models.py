@@ -116,9 +116,12 @@ def lr_fit_default(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "num_features bigint, intercept double, train_auc double")
 
 
-def _grid_rows(spark, result) -> DataFrame:
-    rows = [(float(c["regParam"]), float(c["elasticNetParam"]), float(s), i == result.best_index)
-            for i, (c, s) in enumerate(zip(result.candidates, result.scores))]
+def candidate_table(spark: SparkSession, result, estimator) -> DataFrame:
+    """One row per candidate: its regularisation settings, validation AUC and whether it won."""
+    rows = [(float(c.get("regParam", estimator.getRegParam())),
+             float(c.get("elasticNetParam", estimator.getElasticNetParam())), float(auc),
+             i == result.best_index)
+            for i, (c, auc) in enumerate(zip(result.candidates, result.scores))]
     return spark.createDataFrame(rows, "reg_param double, elastic_net_param double, val_auc double, "
                                        "chosen boolean")
 
@@ -126,13 +129,13 @@ def _grid_rows(spark, result) -> DataFrame:
 def lr_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUC of regParam 0.01, 0.1, 10 x elasticNetParam 0, 1 on one split."""
     data = training_set_from_text(spark, data_dir).persist()
+    estimator = LogisticRegression()
     try:
-        result = grid_search(LogisticRegression(), {"regParam": [0.01, 0.1, 10.0],
-                                                    "elasticNetParam": [0.0, 1.0]},
+        result = grid_search(estimator, {"regParam": [0.01, 0.1, 10.0], "elasticNetParam": [0.0, 1.0]},
                              data, "sample_id", 0.8, SEED)
     finally:
         data.unpersist()
-    return _grid_rows(spark, result)
+    return candidate_table(spark, result, estimator)
 
 
 def score(model, data: DataFrame, id_col: str = "sample_id") -> DataFrame:
@@ -304,13 +307,7 @@ def run_model_job(spark: SparkSession, spec: AlgoSpec, mode: str, samples: DataF
         finally:
             data.unpersist()
         save_model(result.best_model, spec.modelpath)
-        rows = [(float(c.get("regParam", estimator.getRegParam())),
-                 float(c.get("elasticNetParam", estimator.getElasticNetParam())), float(s),
-                 i == result.best_index)
-                for i, (c, s) in enumerate(zip(result.candidates, result.scores))]
-        table = spark.createDataFrame(rows, "reg_param double, elastic_net_param double, val_auc double, "
-                                            "chosen boolean")
-        return TrainResult(table, n_rejected, spec.modelpath)
+        return TrainResult(candidate_table(spark, result, estimator), n_rejected, spec.modelpath)
     model = LogisticRegressionModel.load(spec.modelpath)
     if samples is None:
         samples = load_samples(spark, spec, model.numFeatures)
