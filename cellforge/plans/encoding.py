@@ -263,6 +263,21 @@ def encode_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           work_path(spark, "exports", "user_vectors"))
 
 
+def encode_apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the Encode job's saved encoders to the wide table without refitting.
+
+    This is the scoring-time half of the Encode job: vector slots keep the
+    meaning they had when the encoders were fitted. The encoders are fitted
+    and saved first only if none are saved yet.
+    """
+    path = work_path(spark, "encoders", "encode_job")
+    try:
+        PipelineModel.load(path)
+    except Exception:
+        encode_features_job(spark, data_dir)
+    return apply_saved_encoders(profile_features(spark, data_dir), path)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names).
 
 PROFILE_INDEX_SQL = """

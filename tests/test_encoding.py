@@ -120,3 +120,9 @@ def test_saved_encoders_give_same_vectors(spark, sf001, tmp_path):
     again = {r.userid: r.features for r in eq.apply_saved_encoders(wide, str(tmp_path / "enc")).collect()}
     assert first == again
     assert len({v.size for v in first.values()}) == 1
+
+
+def test_apply_job_reuses_saved_encoders(spark, sf001):
+    fitted = {r.userid: r.features for r in eq.encode_features_job(spark, sf001).collect()}
+    applied = {r.userid: r.features for r in eq.encode_apply_job(spark, sf001).collect()}
+    assert fitted == applied
