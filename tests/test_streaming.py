@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellforge.sources.tables import APP_LOG_RAW_SCHEMA, CLICK_LOG_SCHEMA
 from cellforge.streaming.app_log_ingest import app_log_stream, read_app_actions, read_app_quarantine
+from cellforge.streaming.common import run_to_end
 from cellforge.streaming.category_cells import category_cells_stream, read_category_cells
 from cellforge.streaming.daily_clicks import daily_clicks_stream, read_closed_days, read_daily_clicks, \
     read_late_rows
@@ -51,13 +52,13 @@ def _cells_batch(df):
 def test_category_cells_resume_after_stop(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     _land(spark, src, ROWS_PART1, CLICK_LOG_SCHEMA, 3)
-    category_cells_stream(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    run_to_end(category_cells_stream(spark, src, out, ckpt, max_files_per_trigger=1), 600)
     first = read_category_cells(spark, out)
     assert sorted(first.collect()) == _cells_batch(spark.createDataFrame(ROWS_PART1, CLICK_LOG_SCHEMA))
     _land(spark, src, ROWS_PART2, CLICK_LOG_SCHEMA, 2)
-    category_cells_stream(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    run_to_end(category_cells_stream(spark, src, out, ckpt, max_files_per_trigger=1), 600)
     # A restart with nothing new must change nothing.
-    category_cells_stream(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    run_to_end(category_cells_stream(spark, src, out, ckpt, max_files_per_trigger=1), 600)
     every = spark.createDataFrame(ROWS_PART1 + ROWS_PART2, CLICK_LOG_SCHEMA)
     assert sorted(read_category_cells(spark, out).collect()) == _cells_batch(every)
 
@@ -67,7 +68,7 @@ def test_daily_clicks_do_not_depend_on_batches(spark, tmp_path, per_trigger):
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     _land(spark, src, ROWS_PART1, CLICK_LOG_SCHEMA, 2)
     _land(spark, src, ROWS_PART2, CLICK_LOG_SCHEMA, 2)
-    daily_clicks_stream(spark, src, out, ckpt, max_files_per_trigger=per_trigger).awaitTermination()
+    run_to_end(daily_clicks_stream(spark, src, out, ckpt, max_files_per_trigger=per_trigger), 600)
     got = {r.data_dt: (r.actions, r.clicks, r.late) for r in read_daily_clicks(spark, out).collect()}
     # 2026-08-06 closes at 2026-08-10 00:00, so a row arriving exactly then is late.
     assert got == {"2026-08-01": (4, 9, 1), "2026-08-02": (2, 2, 0), "2026-08-03": (1, 1, 0),
@@ -87,9 +88,9 @@ def test_app_log_stream_dedupes_across_batches(spark, tmp_path):
              (3, t, '{"uid":"u3","cat":"7","act":"Order","n":1,"ts":"2026-08-01 12:00:00"}')]
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     _land(spark, src, part1, APP_LOG_RAW_SCHEMA, 1)
-    app_log_stream(spark, src, out, ckpt).awaitTermination()
+    run_to_end(app_log_stream(spark, src, out, ckpt), 600)
     _land(spark, src, part2, APP_LOG_RAW_SCHEMA, 1)
-    app_log_stream(spark, src, out, ckpt).awaitTermination()
+    run_to_end(app_log_stream(spark, src, out, ckpt), 600)
     actions = read_app_actions(spark, out).collect()
     assert sorted(r.log_id for r in actions) == [1, 3]
     assert [r.log_id for r in read_app_quarantine(spark, out).collect()] == [2]
