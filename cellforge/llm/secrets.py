@@ -13,6 +13,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -153,11 +154,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         f"spans {SPANS}")
 
 
-def mask_secrets(docs: DataFrame) -> DataFrame:
-    """Per document: its text with each secret replaced by its kind in brackets. A null text becomes empty."""
+def mask_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per document: the columns ``keep``, and its text with each secret replaced by its kind in brackets.
+
+    A null text becomes empty.
+    """
     def mask(text: str) -> str:
         return masked(text, ((start, end, f"[{kind}]") for kind, start, end in secret_spans(text)))
-    return map_texts(docs, lambda: lambda texts: {"text": [mask(text) for text in texts]}, "text string")
+    return map_texts(docs, lambda: lambda texts: {"text": [mask(text) for text in texts]}, "text string", keep)
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

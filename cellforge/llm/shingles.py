@@ -32,7 +32,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse, modulo 2 ** 64."""
     tables = []
     for base in (_BASE, pow(_BASE, -1, 2 ** 64)):
@@ -48,9 +48,9 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     blank = np.concatenate(([True], _BLANK[codes], [True]))
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[::2], edges[1::2]
-    powers, inverses = _powers(1 << max(20, len(codes).bit_length()))
+    factors, inverses = powers(1 << max(20, len(codes).bit_length()))
     sums = np.zeros(len(codes) + 1, dtype="u8")
-    np.cumsum(_VALUE[codes] * powers[:len(codes)], out=sums[1:])
+    np.cumsum(_VALUE[codes] * factors[:len(codes)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverses[starts]), starts
 
 

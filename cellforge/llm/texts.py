@@ -7,7 +7,7 @@ pays only for the libraries it uses.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,21 +35,24 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def map_texts(docs: DataFrame, rows_of: Callable[[], Callable[[list], dict[str, list]]], schema: str) -> DataFrame:
-    """Add columns computed from each text: one output row per document.
+def map_texts(docs: DataFrame, rows_of: Callable[[], Callable[[list], dict[str, list]]], schema: str,
+              keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Add columns computed from each text to the columns named by ``keep``: one output row per document.
 
     ``rows_of()`` runs once per task and returns a function from a list of texts
     to the added columns, by name; ``schema`` declares them. State it keeps
     (such as a table of known words) therefore lives as long as the task.
     """
     added = to_arrow_schema(T.StructType.fromDDL(schema))
+    texts = id_and_text(docs) if list(keep) == ["doc_id"] else docs.withColumn("text", F.coalesce("text", F.lit(""))).select(
+        *dict.fromkeys([*keep, "text"]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = rows_of()
         for batch in batches:
             columns = compute(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(columns[field.name], field.type) for field in added)],
-                ["doc_id", *added.names])
+                [*map(batch.column, keep), *(pa.array(columns[field.name], field.type) for field in added)],
+                [*keep, *added.names])
 
-    return id_and_text(docs).mapInArrow(run, f"doc_id long, {schema}")
+    return texts.mapInArrow(run, T.StructType([*(texts.schema[name] for name in keep), *T.StructType.fromDDL(schema)]))
