@@ -54,8 +54,10 @@ def forget_category_count(columns: list[str]) -> SQLTransformer:
 
 def vector_indexer(inp: str, out: str, max_categories: int) -> VectorIndexer:
     """Slots with at most ``max_categories`` distinct values become category indices
-    (0.0 keeps index 0, other values ascending); other slots pass through."""
-    return VectorIndexer(inputCol=inp, outputCol=out, maxCategories=max_categories)
+    (0.0 keeps index 0, other values ascending); other slots pass through.
+
+    A value that the fit did not see gets the index after the last category."""
+    return VectorIndexer(inputCol=inp, outputCol=out, maxCategories=max_categories, handleInvalid="keep")
 
 
 def assembler(inputs: list[str], out: str) -> VectorAssembler:

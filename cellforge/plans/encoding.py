@@ -8,6 +8,7 @@ indexed decile vectors, sparse rate vectors, all assembled in a fixed order.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,13 +25,14 @@ from cellforge.operators.encoding import AGE_SPLITS, CLICK_COUNT_SPLITS, ORDER_C
 from cellforge.operators.calculator import all_features
 from cellforge.plans.features import shop_spec
 from cellforge.spec import FeatureSpec, Task
-from cellforge.session import work_path
+from cellforge.session import path_exists, run_id, work_path
 from cellforge.sources.tables import read_table
 
+log = logging.getLogger("cellforge.encoding")
+
 PROFILE_CATEGORIES = ["sex", "ip_area", "client_id"]
 PROFILE_INDEXES = ["sex_idx", "ip_area_idx", "client_idx"]
 LV1_SLOTS = 12
-CATEGORY_SLOTS = 334
 FIT_BEFORE = "2026-01-01"
 
 
@@ -189,7 +191,7 @@ def encode_apply_saved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write accepted sparse sample vectors as JSON lines and read them back with a vector schema."""
-    path = work_path(spark, "exports", "sample_vectors")
+    path = work_path(spark, "exports", f"sample_vectors_{run_id()}")
     sparse_text_vectors(spark, data_dir).write.mode("overwrite").json(path)
     schema = T.StructType([T.StructField("sample_id", T.LongType()),
                            T.StructField("features", VectorUDT())])
@@ -198,8 +200,27 @@ def vector_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The Encode job.
 
-def encode_prepare(w: DataFrame, category_slots: int = CATEGORY_SLOTS, lv1_slots: int = LV1_SLOTS) -> DataFrame:
-    """Conversions with nothing to fit: numeric age, decile arrays and rate maps as vectors."""
+def dictionary_slots(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """Widths of the category and top-level category rate vectors: the feature dictionary's rows of each block."""
+    blocks = {r["block"]: r["count"] for r in read_table(spark, data_dir, "feature_dict").groupBy("block").count().collect()}
+    return blocks.get("category_click_rate", 0), blocks.get("category_order_rate", 0)
+
+
+def observed_slots(wide: DataFrame) -> tuple[int, int]:
+    """Widths that hold every category found in the wide table."""
+    largest = [F.max(F.array_max(F.map_keys(name))) for name in ("category_click_rate", "category_order_rate")]
+    return tuple(1 + max(-1, -1 if key is None else key) for key in wide.agg(*largest).first())
+
+
+def _beyond(rates: str, slots: int):
+    return F.exists(F.map_keys(rates), lambda key: key >= slots)
+
+
+def encode_prepare(w: DataFrame, category_slots: int, lv1_slots: int) -> DataFrame:
+    """Conversions with nothing to fit: numeric age, decile arrays and rate maps as vectors.
+
+    ``beyond`` marks users with a category that has no slot.
+    """
     return w.select(
         "userid", "sex", "ip_area", "client_id",
         F.col("category_click_count").cast("double").alias("click_count"),
@@ -208,7 +229,9 @@ def encode_prepare(w: DataFrame, category_slots: int = CATEGORY_SLOTS, lv1_slots
         dense_vector(F.col("category_click_per")).alias("click_per_vec"),
         dense_vector(F.col("category_order_per")).alias("order_per_vec"),
         map_to_sparse_vector("category_click_rate", category_slots).alias("click_rate_vec"),
-        map_to_sparse_vector("category_order_rate", lv1_slots).alias("order_rate_vec"))
+        map_to_sparse_vector("category_order_rate", lv1_slots).alias("order_rate_vec"),
+        F.coalesce(_beyond("category_click_rate", category_slots) | _beyond("category_order_rate", lv1_slots),
+                   F.lit(False)).alias("beyond"))
 
 
 def encode_pipeline() -> Pipeline:
@@ -230,21 +253,30 @@ def encode_pipeline() -> Pipeline:
     ])
 
 
+SLOTS_SCHEMA = "category_slots int, lv1_slots int"
 VECTOR_SCHEMA = T.StructType([T.StructField("userid", T.StringType()), T.StructField("features", VectorUDT())])
 
 
-def run_encode_job(wide: DataFrame, model_path: str, output_path: str) -> DataFrame:
+def run_encode_job(wide: DataFrame, model_path: str, output_path: str, slots: tuple[int, int] | None = None) -> DataFrame:
     """Fit the encoders on the wide table, save them, and write (userid, features).
 
+    ``slots`` are the widths of the two rate vectors, by default wide enough for
+    every category in the table; they are saved beside the encoders. Categories
+    without a slot stop the job; category -1 (unknown) never has one.
+
     The prepared table is persisted while the stages fit (each fit is its own
     pass) and while the vectors are written, so the wide table is computed
     once. The output is JSON lines, replacing an older copy; it is returned
     read back with an explicit vector schema.
     """
-    prepared = encode_prepare(wide).persist()
+    slots = slots or observed_slots(wide)
+    prepared = encode_prepare(wide, *slots).persist()
     try:
+        if lost := prepared.where("beyond").count():
+            raise ValueError(f"{lost} users have categories beyond the {slots} slots; extend the feature dictionary")
         model = encode_pipeline().fit(prepared)
         model.write().overwrite().save(model_path)
+        wide.sparkSession.createDataFrame([slots], SLOTS_SCHEMA).write.mode("overwrite").json(f"{model_path}_slots")
         PipelineModel.load(model_path).transform(prepared).select("userid", "features") \
             .write.mode("overwrite").json(output_path)
     finally:
@@ -253,14 +285,22 @@ def run_encode_job(wide: DataFrame, model_path: str, output_path: str) -> DataFr
 
 
 def apply_saved_encoders(wide: DataFrame, model_path: str) -> DataFrame:
-    """(userid, features) from the saved encoders, without refitting."""
-    return PipelineModel.load(model_path).transform(encode_prepare(wide)).select("userid", "features")
+    """(userid, features) from the saved encoders, without refitting.
+
+    Vectors keep the widths of the fit. Categories that came later have no slot;
+    the log says how many users have one, as that is the time to refit.
+    """
+    slots = wide.sparkSession.read.schema(SLOTS_SCHEMA).json(f"{model_path}_slots").first()
+    prepared = encode_prepare(wide, *slots)
+    if new := prepared.where("beyond").count():
+        log.warning("%d users have categories that are newer than the encoders", new)
+    return PipelineModel.load(model_path).transform(prepared).select("userid", "features")
 
 
 def encode_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Encode job over the shop's wide per-user table."""
     return run_encode_job(profile_features(spark, data_dir), work_path(spark, "encoders", "encode_job"),
-                          work_path(spark, "exports", "user_vectors"))
+                          work_path(spark, "exports", f"user_vectors_{run_id()}"), dictionary_slots(spark, data_dir))
 
 
 def encode_apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,9 +311,7 @@ def encode_apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     and saved first only if none are saved yet.
     """
     path = work_path(spark, "encoders", "encode_job")
-    try:
-        PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, path):
         encode_features_job(spark, data_dir)
     return apply_saved_encoders(profile_features(spark, data_dir), path)
 

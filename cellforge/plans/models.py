@@ -41,7 +41,7 @@ from cellforge.operators.training import accepted, auc_evaluator, grid_search, p
     positive_probability, rejected, split_part, typed_param
 from cellforge.plans.encoding import assemble_feature_vector
 from cellforge.plans.etl import session_database, write_table
-from cellforge.session import work_path
+from cellforge.session import path_exists, work_path
 from cellforge.sources.libsvm import read_libsvm, write_libsvm
 from cellforge.sources.tables import read_table
 
@@ -353,9 +353,7 @@ def lr_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def lr_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict mode: score samples with the saved model (trained first if none is saved)."""
     spec = shop_algo_spec(spark)
-    try:
-        LogisticRegressionModel.load(spec.modelpath)
-    except Exception:
+    if not path_exists(spark, spec.modelpath):
         lr_train_job(spark, data_dir)
     return run_model_job(spark, spec, "predict", read_table(spark, data_dir, "train_samples"),
                          vector_width(spark, data_dir))

@@ -48,6 +48,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def run_id() -> str:
     """A short unique id, used to name one run's tables and folders."""
     return uuid.uuid4().hex[:12]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from cellforge.functions.vectors import parse_feature_text, parse_sparse_text
@@ -126,3 +127,20 @@ def test_apply_job_reuses_saved_encoders(spark, sf001):
     fitted = {r.userid: r.features for r in eq.encode_features_job(spark, sf001).collect()}
     applied = {r.userid: r.features for r in eq.encode_apply_job(spark, sf001).collect()}
     assert fitted == applied
+
+
+def test_saved_encoders_score_new_data(spark, sf0001, sf001, tmp_path):
+    """Encoders fitted on one table give every user of a larger one a vector of the same width."""
+    model = str(tmp_path / "enc")
+    fitted = eq.run_encode_job(eq.profile_features(spark, sf0001), model, str(tmp_path / "vec"), eq.dictionary_slots(spark, sf0001))
+    scored = eq.apply_saved_encoders(eq.profile_features(spark, sf001), model).collect()
+    assert len(scored) == spark.read.parquet(f"{sf001}/user_profile.parquet").count()
+    assert {row.features.size for row in scored} == {fitted.first().features.size}
+
+
+def test_categories_without_a_slot_are_not_lost(spark, sf0001, tmp_path):
+    wide = eq.profile_features(spark, sf0001).withColumn(
+        "category_click_rate", F.create_map(F.lit(334), F.lit(1.0)))
+    with pytest.raises(ValueError, match="beyond"):
+        eq.run_encode_job(wide, str(tmp_path / "a"), str(tmp_path / "b"), eq.dictionary_slots(spark, sf0001))
+    assert eq.observed_slots(wide)[0] == 335
