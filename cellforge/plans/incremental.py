@@ -8,9 +8,8 @@ old days), and rewrites only those day partitions (dynamic partition
 overwrite), so a run costs the size of the touched days, not of the table.
 
 Every partition carries ``merged_through``, the last arrival day merged into
-it, written together with the data. A run reads those markers by joining its
-touched days to the table; dynamic partition pruning on ``data_dt`` limits
-that read to the touched partitions. A rerun of a merged day finds its
+it, written together with the data. A run reads those markers of the days it
+touches only. A rerun of a merged day finds its
 partitions already at that day and leaves them alone, and a failed run
 commits nothing, so the table stays as it was. Merged days are also recorded
 in a ``_merged_days`` folder beside the table.
@@ -52,14 +51,22 @@ def _read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def merge_arrival_day(spark: SparkSession, log_df: DataFrame, table_dir: str, arrival_day: dt.date) -> int:
-    """Merge one arrival day into the table; returns the number of partitions rewritten."""
+    """Merge one arrival day into the table; returns the number of partitions rewritten.
+
+    Days must be merged in order: a day that was left out cannot be added once a
+    later one is in, as the table does not know which of its cells lack it.
+    """
     ensure_checkpoint_dir(spark)
+    merged = merged_days(spark, table_dir)
+    if merged and arrival_day < merged[-1] and arrival_day not in merged:
+        raise ValueError(f"{arrival_day} was not merged before {merged[-1]}; rebuild the table from that day on")
     new = day_cells(log_df, arrival_day).persist()
     try:
         days = new.select("data_dt").distinct()
         old = _read_table(spark, table_dir)
         if old is not None:
-            marks = old.groupBy("data_dt").agg(F.max("merged_through").alias("m"))
+            touched = [r["data_dt"] for r in days.collect()]
+            marks = old.where(F.col("data_dt").isin(touched)).groupBy("data_dt").agg(F.max("merged_through").alias("m"))
             days = days.join(marks, "data_dt", "left")
         else:
             days = days.withColumn("m", F.lit(None).cast("date"))
@@ -77,7 +84,7 @@ def merge_arrival_day(spark: SparkSession, log_df: DataFrame, table_dir: str, ar
             # checkpoint cuts that dependency before the overwrite.
             merged = merged.checkpoint(eager=True)
             (merged.select("userid", "category", "clicks", "orders", "actions", "merged_through", "data_dt")
-             .repartition("data_dt")
+             .hint("rebalance", "data_dt")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
              .partitionBy("data_dt").parquet(table_dir))
