@@ -1,8 +1,8 @@
 """Ingest queries: validating the click log and parsing raw app collector lines.
 
-Both split their input into usable and quarantined rows in a single pass and
-write both outputs in a single job, partitioned by a ``status`` column, so the
-input is read once and nothing has to be cached between the two writes.
+Both split their input into usable rows and quarantined rows and write them to
+tables of their own. Tables are read back with a declared schema, so one without
+rows reads as an empty table.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellforge.functions.numbers import is_decimal_text
 from cellforge.operators.calculator import feature_calculator
-from cellforge.session import work_path
+from cellforge.session import run_id, work_path
 from cellforge.sources.applog import PARSED_COLUMNS, parse_lines
 from cellforge.sources.tables import APP_LOG_RAW_SCHEMA, CLICK_LOG_SCHEMA, read_table
 from cellforge.spec import Calculator, DateRange, FeatureSpec, Task
@@ -29,14 +30,17 @@ def click_log_reason():
 
 
 def validate_click_log(log_df: DataFrame, output_dir: str) -> tuple[str, str]:
-    """Write clean rows and quarantined rows (with reason), both partitioned by data_dt.
+    """Write clean rows, and quarantined rows with their reason, as tables partitioned by data_dt.
 
-    Returns the (clean, quarantine) folders.
+    Returns the (clean, quarantine) folders. Rows are dealt out by day before the
+    write, so the number of files follows the data, not the number of tasks.
     """
-    classified = log_df.withColumn("reason", click_log_reason()).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-    classified.write.mode("overwrite").partitionBy("status", "data_dt").parquet(output_dir)
-    return f"{output_dir}/status=clean", f"{output_dir}/status=quarantine"
+    classified = log_df.withColumn("reason", click_log_reason())
+    clean, bad = f"{output_dir}/clean", f"{output_dir}/quarantine"
+    for rows, path in ((classified.where(F.col("reason").isNull()).drop("reason"), clean),
+                       (classified.where(F.col("reason").isNotNull()), bad)):
+        rows.hint("rebalance", "data_dt").write.mode("overwrite").partitionBy("data_dt").parquet(path)
+    return clean, bad
 
 
 def reason_counts(quarantine: DataFrame) -> DataFrame:
@@ -46,8 +50,8 @@ def reason_counts(quarantine: DataFrame) -> DataFrame:
 def click_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the click log read with its declared schema; return the quarantined rows."""
     log_df = read_table(spark, data_dir, "user_click_order", schema=CLICK_LOG_SCHEMA)
-    _, bad_dir = validate_click_log(log_df, work_path(spark, "ingest", "click_log"))
-    bad = spark.read.option("basePath", bad_dir).parquet(bad_dir)
+    _, bad_dir = validate_click_log(log_df, work_path(spark, "ingest", f"click_log_{run_id()}"))
+    bad = spark.read.schema(T.StructType([*CLICK_LOG_SCHEMA, T.StructField("reason", T.StringType())])).parquet(bad_dir)
     for r in reason_counts(bad).collect():
         log.info("quarantined %d rows: %s", r["rows"], r["reason"])
     cols = [f.name for f in CLICK_LOG_SCHEMA.fields]
@@ -67,25 +71,23 @@ def split_app_lines(raw: DataFrame) -> DataFrame:
 
 
 def ingest_app_log(raw: DataFrame, output_dir: str) -> tuple[str, str]:
-    """Write parsed actions and quarantined lines in one job; returns both folders."""
-    split_app_lines(raw).write.mode("overwrite").partitionBy("status").parquet(output_dir)
-    return f"{output_dir}/status=good", f"{output_dir}/status=bad"
-
-
-def read_parsed_actions(spark: SparkSession, good_dir: str) -> DataFrame:
-    return spark.read.parquet(good_dir).select(*PARSED_COLUMNS)
-
-
-def read_quarantined_lines(spark: SparkSession, bad_dir: str) -> DataFrame:
-    return spark.read.parquet(bad_dir).select("log_id", "recv_time", "line",
-                                              F.col("bad_reason").alias("reason"))
+    """Write parsed actions and quarantined lines (with reason) as tables; returns both folders."""
+    lines = split_app_lines(raw).persist()
+    good, bad = f"{output_dir}/good", f"{output_dir}/quarantine"
+    try:
+        lines.where(F.col("status") == "good").select(*PARSED_COLUMNS).write.mode("overwrite").parquet(good)
+        (lines.where(F.col("status") == "bad").select("log_id", "recv_time", "line", F.col("bad_reason").alias("reason"))
+         .write.mode("overwrite").parquet(bad))
+    finally:
+        lines.unpersist()
+    return good, bad
 
 
 def app_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw app log into typed actions (one per log_id); bad lines to quarantine."""
     raw = read_table(spark, data_dir, "app_log_raw", schema=APP_LOG_RAW_SCHEMA)
-    good, _ = ingest_app_log(raw, work_path(spark, "ingest", "app_log"))
-    return read_parsed_actions(spark, good)
+    good, _ = ingest_app_log(raw, work_path(spark, "ingest", f"app_log_{run_id()}"))
+    return spark.read.schema(split_app_lines(raw).select(*PARSED_COLUMNS).schema).parquet(good)
 
 
 def app_log_category_features(spark: SparkSession, data_dir: str) -> DataFrame:

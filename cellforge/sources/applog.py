@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 
 from cellforge.functions.numbers import decimal_text_to_double
 
-CORRUPT = "_corrupt_line"
-
 # Fields read from each line. Everything is read as text so that numbers
 # written as strings ("cat":"283") are accepted, then typed below.
 LINE_SCHEMA = T.StructType([
@@ -28,7 +26,6 @@ LINE_SCHEMA = T.StructType([
     T.StructField("stay", T.StringType()),
     T.StructField("os", T.StringType()),
     T.StructField("ts", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
@@ -51,13 +48,22 @@ def whole_number(text: Column) -> Column:
     return text.try_cast("double").try_cast("int")
 
 
+def json_object(line: str | Column) -> Column:
+    """The fields of a line that is exactly one JSON object; null for anything else.
+
+    The reader stops after the first value, so the line is read as the only
+    element of an array: text after the object then makes the array invalid.
+    """
+    text = F.trim(line)
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(LINE_SCHEMA))
+    return F.when(text.rlike(r"\}\s*$") & (F.size(found) == 1), F.get(found, F.lit(0)))
+
+
 def parse_lines(raw: DataFrame) -> DataFrame:
     """Every raw row with its parsed fields and ``bad_reason`` (null for good lines)."""
-    j = F.from_json(F.trim(F.col("line")), LINE_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    parsed = raw.select("log_id", "recv_time", "line", j.alias("j"))
+    parsed = raw.select("log_id", "recv_time", "line", json_object("line").alias("j"))
     event_time = local_time(F.col("j.ts"))
-    reason = (F.when(F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull(), F.lit("not_json_object"))
+    reason = (F.when(F.col("j").isNull(), F.lit("not_json_object"))
               .when(F.col("j.uid").isNull(), F.lit("missing_uid"))
               .when(F.col("j.ts").isNull(), F.lit("missing_ts"))
               .when(event_time.isNull(), F.lit("bad_ts")))
@@ -88,8 +94,5 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def line_uids(raw: DataFrame) -> DataFrame:
     """Distinct uid values of the lines that parse as JSON objects."""
-    j = F.from_json(F.trim(F.col("line")), LINE_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return (raw.select(j.alias("j"))
-            .where(F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull() & F.col("j.uid").isNotNull())
-            .select(F.col("j.uid").alias("userid")).distinct())
+    uids = raw.select(json_object("line").getField("uid").alias("userid"))
+    return uids.distinct().where(F.col("userid").isNotNull())
