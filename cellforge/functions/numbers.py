@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
+# From here on every double is a whole number, so there is nothing to round.
+LARGE = 2.0 ** 53
+
+
 def is_decimal_text(col: str | Column) -> Column:
     """True when the trimmed text is a finite decimal number."""
     return F.trim(F.col(col) if isinstance(col, str) else col).rlike(DECIMAL_TEXT)
@@ -34,9 +38,14 @@ def round_half_up_exact(col: str | Column, digits: int) -> Column:
     x = F.col(col) if isinstance(col, str) else col
     scale = 10 ** (digits + 1)
     ax = F.abs(x)
-    dx = ax.cast("decimal(38,18)")
+    # Whole part and fraction are exact doubles; apart, their texts have digits to spare.
+    small = F.when(ax < LARGE, ax)
+    whole = F.floor(small)
+    dx = (whole.cast("decimal(20,0)") + (small - whole).cast("decimal(18,18)")).cast("decimal(38,18)")
     shifted = dx * F.lit(scale)
-    is_tie = (shifted == F.floor(shifted)) & (F.pmod(F.floor(shifted), F.lit(10)) == 5)
+    # The remainder keeps all decimals; the product would round some away.
+    unit, half = (F.lit(text).cast("decimal(38,18)") for text in (f"1e-{digits}", f"5e-{digits + 1}"))
+    is_tie = dx % unit == half
     bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), ax).cast("long")
     mant = F.bitwise_not(F.shiftleft(F.lit(-1).cast("long"), 52)).bitwiseAND(bits).bitwiseOR(
         F.shiftleft(F.lit(1).cast("long"), 52))
@@ -53,16 +62,20 @@ def round_half_up_exact(col: str | Column, digits: int) -> Column:
     up = F.round(dx, digits).cast(f"decimal(38,{digits})")
     mag = F.when(below, up - step).otherwise(up)
     out = F.when(x < 0, -mag).otherwise(mag)
+    large = F.coalesce(x.try_cast("long").try_cast(f"decimal(38,{digits})"), x.try_cast(f"decimal(38,{digits})"))
+    out = F.when(ax < LARGE, out).otherwise(large)
     return F.when(~(F.isnan(x) | (ax == F.lit(float("inf")))), out)
 
 
 def fixed_text(col: str | Column, digits: int) -> Column:
     """Text with exactly ``digits`` decimals, rounded half up on the exact value.
 
-    Null and NaN print as ``NaN``.
+    Null, NaN and infinities print as ``NaN``. Values too large for a decimal
+    print as their shortest text.
     """
     x = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(round_half_up_exact(x, digits).cast("string"), F.lit("NaN"))
+    finite = F.abs(x) < float("inf")
+    return F.coalesce(round_half_up_exact(x, digits).cast("string"), F.when(finite, double_text(x)), F.lit("NaN"))
 
 
 def double_text(col: str | Column) -> Column:

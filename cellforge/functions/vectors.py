@@ -65,6 +65,10 @@ def map_to_sparse_vector(m: str | Column, size: int) -> Column:
     return pairs_to_sparse_vector(pairs, size)
 
 
+def _not_finite(value: Column) -> Column:
+    return value.isNull() | F.isnan(value) | (F.abs(value) == float("inf"))
+
+
 def sparse_pairs(text: Column) -> Column:
     """array<struct<x double, v double>> of the ``index:value`` tokens of trimmed text.
 
@@ -80,7 +84,7 @@ def sparse_pairs(text: Column) -> Column:
 def sparse_reason(pairs: Column, size: int) -> Column:
     """The first problem of parsed pairs: bad_pair, negative_index, index_out_of_range, repeated_index."""
     idx = F.transform(pairs, lambda p: p.getField("x"))
-    return (F.when(F.exists(pairs, lambda p: p.getField("x").isNull() | p.getField("v").isNull()
+    return (F.when(F.exists(pairs, lambda p: _not_finite(p.getField("x")) | _not_finite(p.getField("v"))
                             | (p.getField("x") != F.floor(p.getField("x")))), F.lit("bad_pair"))
             .when(F.exists(idx, lambda x: x < 0), F.lit("negative_index"))
             .when(F.exists(idx, lambda x: x >= size), F.lit("index_out_of_range"))
@@ -99,7 +103,7 @@ def dense_values(text: Column) -> Column:
 
 def dense_reason(text: Column, vals: Column, size: int | None) -> Column:
     reason = F.when(text.isNull() | (text == ""), F.lit("empty_text")).when(
-        F.exists(vals, lambda v: v.isNull()), F.lit("bad_value"))
+        F.exists(vals, _not_finite), F.lit("bad_value"))
     if size is not None:
         reason = reason.when(F.size(vals) != size, F.lit("wrong_size"))
     return reason

@@ -34,21 +34,20 @@ def equal_width_edges(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
 
 
 def fit_edges(df: DataFrame, column: str, bins: int = 10) -> list[float]:
-    """The bins + 1 edges as Python floats (a fitted parameter of bounded size)."""
+    """The bins + 1 edges as Python floats (a fitted parameter of bounded size); none if every value is null."""
     rows = equal_width_edges(df, column, bins).orderBy("idx").collect()
-    edges = [r["edge"] for r in rows]
-    if any(e is None for e in edges):
-        raise ValueError(f"column {column!r} has no non-null value to fit bins on")
-    return edges
+    return [r["edge"] for r in rows if r["edge"] is not None]
 
 
 def bin_of(value: str | Column, edges: list[float]) -> Column:
-    """Right-closed bin index of ``value``; null stays null.
+    """Right-closed bin index of ``value``; null stays null, and without edges every value has a null bin.
 
     One comparison per interior edge, so the expression stays inside
     whole-stage code generation and needs no join with the edges.
     """
     x = (F.col(value) if isinstance(value, str) else value).cast("double")
+    if not edges:
+        return F.lit(None).cast("int")
     interior = edges[1:-1]
     if not interior:
         return F.when(x.isNotNull(), F.lit(0))

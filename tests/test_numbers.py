@@ -21,7 +21,8 @@ def _expected(x: float) -> str:
 def test_fixed_text_rounds_the_exact_binary_value(spark):
     rnd = random.Random(11)
     values = [0.03125, 1.00005, -1.00005, 0.00625, 1.005, 2.5, 0.0, -0.0, 16.0, 1e7, 1234567.89995,
-              float("nan"), float("inf"), float("-inf"), 1e-9, -4.99999e-5, 5e-5]
+              float("nan"), float("inf"), float("-inf"), 1e-9, -4.99999e-5, 5e-5,
+              0.12344999999999999, 0.031249999999999997, 1e17, -2.0 ** 60, 1e21]
     values += [k / 100000 for k in range(-3001, 3001, 2)]                 # ties at the fifth decimal
     values += [rnd.randint(-10**7, 10**7) / rnd.choice([32, 160, 320, 800, 1600, 3200, 80000])
                for _ in range(3000)]
