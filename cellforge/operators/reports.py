@@ -64,14 +64,3 @@ def text_column_quality(df: DataFrame, columns: list[str]) -> DataFrame:
     parts = ", ".join(f"'{c}', __rows, __n{i}, __b{i}, __d{i}" for i, c in enumerate(columns))
     return one.selectExpr(
         f"stack({len(columns)}, {parts}) AS (column_name, rows, nulls, blanks, distinct_values)")
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = 1_000_000) -> DataFrame:
-    """Join ``big`` with a side expected to be small, broadcasting it only when it is.
-
-    The small side's row count is checked first (one cheap job); above
-    ``max_rows`` the join is left to the planner (shuffle join).
-    """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)

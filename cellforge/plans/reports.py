@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.functions.dates import after_day_filter, on_or_before_day_filter
-from cellforge.operators.reports import join_small, key_counts, rolling_day_sum, text_column_quality, \
+from cellforge.operators.reports import key_counts, rolling_day_sum, text_column_quality, \
     top_n, top_n_per_group
 from cellforge.sources.applog import line_uids
 from cellforge.sources.tables import read_table
@@ -87,15 +87,12 @@ def rolling_7day_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_categories_by_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten categories with the most clicks, with their names.
-
-    The category table is broadcast to the ten winners after its size is checked.
-    """
+    """The ten categories with the most clicks, with their names."""
     totals = (_log(spark, data_dir).where(F.col("category").isNotNull())
               .groupBy("category").agg(F.sum("click").alias("clicks")))
     best = top_n(totals, [F.col("clicks").desc_nulls_last(), F.col("category").asc()], 10)
     names = read_table(spark, data_dir, "category_dim").select("category", "cate_name")
-    return (join_small(best, names, "category", "left")
+    return (best.join(names, "category", "left")
             .select(F.col("rnk").cast("int").alias("rnk"), "category", "cate_name", "clicks"))
 
 
@@ -113,10 +110,14 @@ def clickers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_in_both_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users of the click log who also appear in the raw app log (set intersection)."""
-    a = _log(spark, data_dir).where(F.col("userid").isNotNull()).select("userid")
+    """Users of the click log who also appear in the raw app log (set intersection).
+
+    A join of two distinct sets: an INTERSECT would be planned as a semi join of
+    raw log rows, and shuffle them all.
+    """
+    a = _log(spark, data_dir).where(F.col("userid").isNotNull()).select("userid").distinct()
     b = line_uids(read_table(spark, data_dir, "app_log_raw"))
-    return a.intersect(b)
+    return a.join(b, "userid")
 
 
 def profile_text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,19 +63,7 @@ def test_approx_quantiles_rank_within_bound(spark, sf001, con):
         assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1
 
 
-def test_small_side_broadcast_only_under_its_bound(spark):
-    from cellforge.operators.reports import join_small
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-
-    def plan(df):
-        return df._jdf.queryExecution().executedPlan().toString()
-
-    with_bcast = join_small(big, small, "k", "left", max_rows=10)
-    assert "BroadcastHashJoin" in plan(with_bcast) and with_bcast.count() == 100
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        without = join_small(big, small, "k", "left", max_rows=9)
-        assert "BroadcastHashJoin" not in plan(without) and without.count() == 100
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_users_are_made_distinct_before_the_intersection(spark, sf001):
+    """Raw log rows must not cross the join's exchange: both of its sides are aggregates."""
+    plan = rq.users_in_both_logs(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in plan and plan.count("Aggregate [") == 2
