@@ -36,9 +36,11 @@ def start(df: DataFrame, handler, checkpoint_dir: str, name: str, output_mode: s
     return w.start()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 3600.0) -> StreamingQuery:
-    """Wait for an available-now query to finish; stop it and fail if it takes too long."""
-    if not query.awaitTermination(timeout_s):
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait for an available-now query to finish; with a limit, stop it and fail if it takes longer."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream {query.name} did not finish within {timeout_s} s")
     return query
