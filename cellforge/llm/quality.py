@@ -78,12 +78,19 @@ class NeighbourVote:
 
     @classmethod
     def fit(cls, texts: list[str], labels: list[int], dimensions: int = DIMENSIONS) -> NeighbourVote:
-        """Without any labelled text, every score is one half."""
-        terms = weighted_terms(texts) if texts else np.zeros((0, TERMS), "f4")
-        centre = terms.mean(0) if texts else np.zeros(TERMS, "f4")
-        moments = (terms - centre).T @ (terms - centre)
-        axes = np.linalg.eigh(moments)[1][:, ::-1][:, :dimensions].astype("f4")
-        return cls(centre, axes, unit_rows((terms - centre) @ axes), np.array(labels, dtype="f4"))
+        """Without any labelled text, every score is one half. Terms are worked out twice, in blocks, to save memory."""
+        blocks = [texts[start:start + BLOCK] for start in range(0, len(texts), BLOCK)]
+        centre, moments = np.zeros(TERMS, "f4"), np.zeros((TERMS, TERMS), "f4")
+        for block in blocks:
+            terms = weighted_terms(block)
+            centre += terms.sum(0) / len(texts)
+            moments += terms.T @ terms
+        moments -= len(texts) * np.outer(centre, centre)
+        axes = np.random.default_rng(0).normal(size=(TERMS, dimensions)).astype("f4")
+        for _ in range(20):  # orthogonal iteration: the axes turn to those of the largest singular values
+            axes = np.linalg.qr(moments @ axes)[0]
+        latent = [unit_rows((weighted_terms(block) - centre) @ axes) for block in blocks]
+        return cls(centre, axes, np.concatenate([np.zeros((0, axes.shape[1]), "f4"), *latent]), np.array(labels, dtype="f4"))
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The weighted share of label 1 among each text's neighbours, drawn slightly to one half."""
