@@ -113,16 +113,23 @@ def _map_stretches(rows_of: Callable, schema: pa.Schema) -> Callable:
 
 
 def stretch_keys(docs: DataFrame) -> DataFrame:
-    """A row for each run of starts: bucket and content hashes, doc_id, and the run's first and last start."""
+    """A row for each run of starts: bucket and content hashes, doc_id, the run's first and last start, and times.
+
+    Runs are counted within a chunk of texts first: the first of equal runs has
+    their number as ``times``, and the others, which are known to recur, have 0.
+    """
     def rows_of(batch, first, texts, hashes, text, low, high, sample):
         offsets = np.cumsum([0, *map(len, texts)])[text]
         bucket = hashes.of(sample, sample + SAMPLE)
         content = hashes.of(low, high + LENGTH) + (sample - low).astype("u8") * np.uint64(1_000_003)
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[first + text]
-        return bucket.view("i8"), content.view("i8"), ids, (low - offsets) << 8 | (high - low)
+        _, first_equal, counts = np.unique(content ^ mixed(bucket), return_index=True, return_counts=True)
+        times = np.zeros(len(ids), dtype="i8")
+        times[first_equal] = counts
+        return bucket.view("i8"), content.view("i8"), ids, (low - offsets) << 8 | (high - low), times
 
-    schema = pa.schema([(name, pa.int64()) for name in ("bucket", "content", "doc_id", "run")])
-    return docs.mapInArrow(_map_stretches(rows_of, schema), "bucket long, content long, doc_id long, run long")
+    schema = pa.schema([(name, pa.int64()) for name in ("bucket", "content", "doc_id", "run", "times")])
+    return docs.mapInArrow(_map_stretches(rows_of, schema), "bucket long, content long, doc_id long, run long, times long")
 
 
 def bucket_texts(docs: DataFrame) -> DataFrame:
@@ -224,13 +231,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     id are not searched.
     """
     texts = id_and_text(docs)
-    runs = stretch_keys(texts.where(F.col("doc_id").isNotNull()))
-    contents = runs.groupBy("bucket", "content").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "run")).alias("first"))
+    every_run = stretch_keys(texts.where(F.col("doc_id").isNotNull()))
+    runs = every_run.where("times > 0")
+    contents = runs.groupBy("bucket", "content").agg(F.sum("times").alias("times"), F.min(F.struct("doc_id", "run")).alias("first"))
     buckets = contents.groupBy("bucket").agg(F.count(F.lit(1)).alias("contents"), F.sum("times").alias("rows")).where("rows > 1")
     repeated = contents.join(buckets, "bucket")
-    marked = durable(runs.join(repeated, ["bucket", "content"]).select(
+    known = every_run.where("times = 0").select("doc_id", "run", F.lit(True), F.lit(False), F.lit(False))
+    marked = durable(runs.drop("times").join(repeated, ["bucket", "content"]).select(
         "doc_id", "run", (F.col("times") > 1).alias("whole"), (F.col("contents") > LARGE_BUCKET).alias("large"),
-        ((F.col("contents") > 1) & (F.struct("doc_id", "run") == F.col("first"))).alias("compare")))
+        ((F.col("contents") > 1) & (F.struct("doc_id", "run") == F.col("first"))).alias("compare")).union(known))
     chosen = marked.where("compare").groupBy("doc_id").agg(F.collect_set(F.struct("run", "large")).alias("runs"))
     compared = compared_runs(bucket_texts(texts.join(chosen, "doc_id").select("doc_id", "text", "runs")))
     start = F.shiftright("run", 8)
