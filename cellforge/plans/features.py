@@ -361,8 +361,9 @@ FROM u
 
 
 def calculator_sql(dim: str, measure: str, outputs: list[tuple[str, str]], *, keys: str = "userid",
-                   where: str = "TRUE", key_filter: str | None = None, rank_den: int = 10) -> str:
-    """Reference SQL of a one-calculator query over the click log after the cutoff.
+                   where: str = "TRUE", key_filter: str | None = None, rank_den: int = 10,
+                   in_range: str = "data_dt::DATE > DATE '2026-07-31'") -> str:
+    """Reference SQL of a one-calculator query over the click log, by default after the cutoff.
 
     ``outputs`` lists (column, statistic) with statistic in sum, mean, rate,
     concat, percentile; ``measure`` is a SQL expression per row.
@@ -380,7 +381,7 @@ def calculator_sql(dim: str, measure: str, outputs: list[tuple[str, str]], *, ke
     cols = ", ".join(f"{stats_sql[st]} AS {name}" for name, st in outputs)
     return f"""
 WITH r AS (SELECT *, {dim} AS d, {measure} AS m FROM user_click_order
-           WHERE {kf} AND data_dt::DATE > DATE '2026-07-31' AND ({where})),
+           WHERE {kf} AND {in_range} AND ({where})),
 c AS (SELECT {keys}, d, coalesce(sum(m), 0) AS v FROM r GROUP BY {keys}, d),
 u AS (SELECT {keys}, count(*) FILTER (WHERE d IS NOT NULL) AS n,
              coalesce(sum(v) FILTER (WHERE d IS NOT NULL), 0) AS t,
