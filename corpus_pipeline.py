@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellforge.llm.durable import durable
 from cellforge.llm.near_dedup import near_duplicates
 from cellforge.llm.packing import pack_corpus
 from cellforge.llm.quality import ACCEPT, fit_quality, held_out, quality_scores
@@ -30,9 +31,21 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near-duplicates."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, the one with the smallest id, of each group of near-duplicates.
+
+    Rows that repeat an id and its text become one, or the next stage would cut
+    their text from each as a repeat of the other. Rows without an id all stay.
+    """
+    decided = near_duplicates(docs).where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    special = durable(decided.where(~F.col("kept") | (F.col("rows") > 1)))
+    single = docs.join(special, "doc_id", "left_anti").select(docs.columns)
+    repeated = special.where("kept")
+    if repeated.isEmpty():  # saves a second shuffle of all texts
+        return single
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    once = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct("doc_id", *others)).alias("row"))
+    return single.union(once.select(*(name if name in ("doc_id", "text") else f"row.{name}" for name in docs.columns)))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cellforge.llm.near_dedup import near_duplicates
 from cellforge.llm.secrets import find_secrets
@@ -34,3 +36,18 @@ def test_empty_and_odd_documents(spark, small_corpus):
     for table in (docs.limit(0), odd, odd.union(odd)):
         for _, stage in corpus_pipeline.STAGES:
             stage(spark, table, small_corpus).collect()
+
+
+def test_one_copy_of_a_repeated_row_stays(spark, small_corpus, tmp_path):
+    docs = spark.read.parquet(f"{small_corpus}/documents.parquet")
+    good = spark.read.parquet(f"{small_corpus}/labels.parquet").where("quality = 1")
+    row = docs.join(good, "doc_id", "left_semi").where("length(text) >= 1000").orderBy("doc_id").first()
+    nameless = row.asDict() | {"doc_id": None}
+    table = docs.union(spark.createDataFrame([row, row, tuple(nameless.values()), tuple(nameless.values())], docs.schema))
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, table, small_corpus).write.parquet(f"{tmp_path}/{number}")
+        table = spark.read.parquet(f"{tmp_path}/{number}")
+        if number in (1, 2, 3):
+            assert [len(kept.text) >= 400 for kept in table.where(F.col("doc_id") == row.doc_id).collect()] == [True]
+            assert table.where("doc_id is null").count() == 2
+    assert table.where(F.col("doc_id") == row.doc_id).count() > 0
