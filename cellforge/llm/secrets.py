@@ -25,7 +25,9 @@ ASSIGNED = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 LONG_HEX = re.compile(r"[0-9a-f]{16,}")
 
-ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]{1,40}-----([A-Za-z0-9+/=\s]+)-----END")
+#: Inside JSON and source strings, line breaks and slashes are escaped, once for each string around them.
+ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]{1,40}-----((?:[A-Za-z0-9+/=\s]|\\++[nr/])++)-----END")
+ESCAPE = re.compile(r"\\+[nr]?")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 DOTTED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]{2,})\.[A-Za-z0-9_-]*")
 
@@ -129,7 +131,7 @@ def confirmed_spans(text: str) -> list[Span]:
     """Spans whose decoded structure proves a private key or a signed token."""
     found = []
     if "-----BEGIN" in text:
-        found += [("key", *match.span(1)) for match in ARMOURED.finditer(text) if is_private_key(decoded(match[1]))]
+        found += [("key", *match.span(1)) for match in ARMOURED.finditer(text) if is_private_key(decoded(ESCAPE.sub("", match[1])))]
     for match in ENCODED.finditer(text):
         if is_private_key(hex_bytes(match[0])) or is_private_key(decoded(match[0])):
             found.append(("key", *match.span()))

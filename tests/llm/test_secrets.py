@@ -58,6 +58,17 @@ def test_encoded_private_keys_are_confirmed():
     assert "key" in kinds(f"-----BEGIN RSA PRIVATE KEY-----\n{block}\n-----END RSA PRIVATE KEY-----")
 
 
+def test_keys_inside_strings_are_found(documents):
+    lines = re.sub("(.{64})", r"\1\n", b64(WRAPPED_KEY))
+    for line_break in ("\n", "\r\n"):
+        block = f"-----BEGIN PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----\n".replace("\n", line_break)
+        once = json.dumps({"type": "service_account", "private_key": block})
+        for text in (once, once.replace("/", "\\/"), json.dumps({"file": once})):
+            assert kinds(text).count("key") == 1
+            masked = mask_secrets(documents([(1, text)])).first().text
+            assert "-----BEGIN PRIVATE KEY-----[key]-----END PRIVATE KEY-----" in masked
+
+
 def test_similar_bytes_are_not_reported():
     assert "key" not in kinds(b64(PUBLIC_KEY))
     assert "key" not in kinds(b64(RSA_KEY[:-20]))
@@ -87,7 +98,7 @@ def test_pattern_spans_equal_the_plain_patterns(text):
 
 
 def test_long_texts_take_linear_time():
-    for text in ("a" * 2_000_000, "f" * 2_000_000, "ey." * 500_000, "token" * 300_000, "-----BEGIN A-----" * 20_000):
+    for text in ("a" * 2_000_000, "f" * 2_000_000, "ey." * 500_000, "token" * 300_000, "-----BEGIN A-----" * 20_000, "-----BEGIN A-----" + "\\" * 2_000_000):
         secret_spans(text)
 
 
