@@ -16,8 +16,8 @@ only their first LENGTH bytes matter. The work is done one suffix bucket at a ti
    ranked by the text after them; suffixes are then told apart by the few bytes
    before the sample position, and ties by its rank.
 
-Buckets of widespread passages are split by more of their text, so none has to
-hold every document that quotes one.
+Buckets of widespread passages are never gathered: the strings at their starts are
+counted by hash, so no task has to hold every document that quotes one.
 """
 
 from __future__ import annotations
@@ -38,9 +38,8 @@ LENGTH = 400
 SAMPLE = LENGTH // 2
 #: Starts that can share a sample position.
 REACH = LENGTH - SAMPLE + 1
-#: Buckets with more different stretches than this are split, into parts for PART neighbouring starts.
+#: Buckets with more different stretches than this are counted start by start, not gathered.
 LARGE_BUCKET = 4000
-PART = 25
 #: Bytes of text worked on at once; a longer single text is worked on alone.
 CHUNK = 1_000_000
 
@@ -133,33 +132,60 @@ def stretch_keys(docs: DataFrame) -> DataFrame:
 
 
 def bucket_texts(docs: DataFrame) -> DataFrame:
-    """The text of chosen runs, for comparison: ``docs`` has ``runs``, an array of (run, large)."""
+    """The text of chosen runs, for comparison: ``docs`` has ``runs``, an array of them."""
     def rows_of(batch, first, texts, hashes, text, low, high, sample):
         offsets = np.cumsum([0, *map(len, texts)])
         ids, chosen = batch.column("doc_id").to_pylist(), batch.column("runs")
-        wanted = {number: {run["run"]: run["large"] for run in chosen[first + number].as_py()} for number in range(len(texts))}
+        wanted = [set(chosen[first + number].as_py()) for number in range(len(texts))]
         rows = []
         for number, start, end, place in zip(text.tolist(), low.tolist(), high.tolist(), sample.tolist()):
-            offset = int(offsets[number])
-            large = wanted[number].get((start - offset) << 8 | (end - start))
-            if large is None:
-                continue
-            for part in range(-(-REACH // PART)) if large else (None,):
-                a, b, shared, size = start, end, place, SAMPLE
-                if part is not None:
-                    shared = place - part * PART
-                    a, b, size = max(start, shared - PART + 1), min(end, shared), LENGTH - PART + 1
-                if a <= b:
-                    rows.append((shared, size, part or 0, ids[first + number], a - offset, place - a, b - a, texts[number][a - offset:b - offset + LENGTH]))
-        shared, size, part, *columns = zip(*rows) if rows else [()] * 8
-        shared, size, part = (np.array(column, dtype="i8") for column in (shared, size, part))
-        return (hashes.of(shared, shared + size) + part.astype("u8")).view("i8"), *columns
+            at = start - int(offsets[number])
+            if at << 8 | (end - start) in wanted[number]:
+                rows.append((place, ids[first + number], at, place - start, end - start, texts[number][at:at + end - start + LENGTH]))
+        places, *columns = zip(*rows) if rows else [()] * 6
+        places = np.array(places, dtype="i8")
+        return hashes.of(places, places + SAMPLE).view("i8"), *columns
 
     fields = {"bucket": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "before": pa.int32(), "more": pa.int32(), "bytes": pa.binary()}
     return docs.mapInArrow(_map_stretches(rows_of, pa.schema(fields)),
                            "bucket long, doc_id long, start int, before int, more int, bytes binary")
 
 
+def start_keys(docs: DataFrame, buckets: np.ndarray) -> DataFrame:
+    """A row for each start in the given buckets (sorted hashes): bucket, hash of the string there, doc_id, run, start and times.
+
+    As in ``stretch_keys``, equal strings are counted within a chunk of texts first.
+    """
+    def rows_of(batch, first, texts, hashes, text, low, high, sample):
+        offsets = np.cumsum([0, *map(len, texts)])[text]
+        bucket = hashes.of(sample, sample + SAMPLE).view("i8")
+        chosen = np.flatnonzero(buckets[np.minimum(np.searchsorted(buckets, bucket), len(buckets) - 1)] == bucket)
+        sizes = (high - low + 1)[chosen]
+        run = np.repeat(chosen, sizes)
+        start = low[run] + np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        content = hashes.of(start, start + LENGTH)
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[first + text[run]]
+        _, first_equal, counts = np.unique(content ^ mixed(bucket[run].view("u8")), return_index=True, return_counts=True)
+        times = np.zeros(len(run), dtype="i8")
+        times[first_equal] = counts
+        return bucket[run], content.view("i8"), ids, (low - offsets)[run], start - offsets[run], times
+
+    names = ("bucket", "content", "doc_id", "run", "start", "times")
+    return docs.mapInArrow(_map_stretches(rows_of, pa.schema([(name, pa.int64()) for name in names])), ", ".join(f"{name} long" for name in names))
+
+
+def counted_runs(docs: DataFrame, buckets: np.ndarray) -> DataFrame:
+    """What ``compared_runs`` returns, for buckets of any size: only partial counts meet in a task.
+
+    The starts of a run lie so close that the strings at its first and last repeated start overlap.
+    """
+    every_start = start_keys(docs, buckets)
+    starts = every_start.where("times > 0")
+    recurring = starts.groupBy("bucket", "content").agg(F.sum("times").alias("all_times")).where("all_times > 1").drop("all_times")
+    repeated = starts.join(recurring, ["bucket", "content"], "left_semi").union(every_start.where("times = 0").select(starts.columns))
+    return repeated.groupBy("doc_id", "run").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).drop("run")
+
+
 def _shared_prefixes(rows: list[bytes], group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows in order of (group, text), and how many first bytes each shares with the one before it (-1 in a new group)."""
     order = np.array(sorted(range(len(rows)), key=lambda i: (group[i], rows[i])), dtype="i8")
@@ -236,12 +262,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     contents = runs.groupBy("bucket", "content").agg(F.sum("times").alias("times"), F.min(F.struct("doc_id", "run")).alias("first"))
     buckets = contents.groupBy("bucket").agg(F.count(F.lit(1)).alias("contents"), F.sum("times").alias("rows")).where("rows > 1")
     repeated = contents.join(buckets, "bucket")
-    known = every_run.where("times = 0").select("doc_id", "run", F.lit(True), F.lit(False), F.lit(False))
+    known = every_run.where("times = 0").select("doc_id", "run", F.lit(True), F.lit(None).cast("long"), F.lit(False))
+    large = F.col("contents") > LARGE_BUCKET
     marked = durable(runs.drop("times").join(repeated, ["bucket", "content"]).select(
-        "doc_id", "run", (F.col("times") > 1).alias("whole"), (F.col("contents") > LARGE_BUCKET).alias("large"),
-        ((F.col("contents") > 1) & (F.struct("doc_id", "run") == F.col("first"))).alias("compare")).union(known))
-    chosen = marked.where("compare").groupBy("doc_id").agg(F.collect_set(F.struct("run", "large")).alias("runs"))
+        "doc_id", "run", (F.col("times") > 1).alias("whole"), F.when(large, F.col("bucket")).alias("large"),
+        (~large & (F.col("contents") > 1) & (F.struct("doc_id", "run") == F.col("first"))).alias("compare")).union(known))
+    chosen = marked.where("compare").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
     compared = compared_runs(bucket_texts(texts.join(chosen, "doc_id").select("doc_id", "text", "runs")))
+    widespread = [row["large"] for row in marked.where("large IS NOT NULL").select("large").distinct().collect()]
+    if widespread:  # few, as each stands for thousands of stretches
+        compared = compared.union(counted_runs(texts.where(F.col("doc_id").isNotNull()), np.sort(np.array(widespread, dtype="i8"))))
     start = F.shiftright("run", 8)
     whole = marked.where("whole").select("doc_id", start.alias("start"), (start + F.col("run").bitwiseAND(255) + LENGTH).alias("end"))
     return whole.union(compared).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))

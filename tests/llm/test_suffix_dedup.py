@@ -52,6 +52,21 @@ def test_split_buckets_equal_brute_force(documents, monkeypatch):
     check(documents, built_texts(4))
 
 
+def test_widespread_passages_are_not_gathered(documents, monkeypatch):
+    gathered = []
+
+    def compared_runs(buckets):
+        gathered.extend(row["count"] for row in buckets.groupBy("bucket").count().collect())
+        return compare(buckets)
+    compare = suffix_dedup.compared_runs
+    monkeypatch.setattr(suffix_dedup, "compared_runs", compared_runs)
+    monkeypatch.setattr(suffix_dedup, "LARGE_BUCKET", 20)
+    rng = random.Random(6)
+    passage, *around = ("".join(rng.choice("abcdef é") for _ in range(n)) for n in [700] + [300] * 120)
+    check(documents, [(i, before + passage + after) for i, (before, after) in enumerate(zip(around[::2], around[1::2]))])
+    assert max(gathered, default=0) <= 20
+
+
 def test_odd_rows(documents):
     long = "word and more " * 40
     rows = [(1, None), (2, ""), (3, "short"), (4, "x" * 400), (5, "y" * 401), (6, long + "A"), (7, long + "B"), (8, "\0" * 500)]
