@@ -3,13 +3,14 @@
 A neighbour graph starts from vectors that fall on the same side of random planes.
 It is then refined: whoever is near a vector's neighbour is probably near the
 vector, so the neighbours of each vector are compared with each other and every
-vector keeps its nearest ones. Lists that hold nothing but near-duplicates may
-have missed some, so they are enlarged.
+vector keeps its nearest ones.
 
 Edges at or above the threshold are confirmed in double precision; their
 components are the groups. Within a group all vectors are compared, in pairs of
-blocks, so link counts do not depend on how long the lists are. An audit compares
-a sample with all vectors; while it finds links between groups, lists grow.
+blocks, so link counts do not depend on how long the lists are. Lists full of a
+vector's own group may have missed links to others. So all vectors are compared
+again under new planes, now only with vectors outside their group, until that finds
+no link and an audit, which compares a sample with all vectors, finds hardly any.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ ROUNDING = 0.03
 #: Refinement ends when fewer than this share of the graph's edges change.
 SETTLED = 0.002
 AUDIT_VECTORS, AUDIT_RECALL = 256, 0.99
+#: Searches for links between groups before giving up with an error.
+SEARCHES = 20
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -57,8 +60,11 @@ def unit_rows(rows: pa.Array, dim: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def rounded_with_sides(vectors: DataFrame, n_vectors: int) -> DataFrame:
-    """Columns node, small (the vector in one byte a component) and sides (its side of each set of planes, as a number)."""
+def rounded_with_sides(vectors: DataFrame, n_vectors: int, search: int = 0) -> DataFrame:
+    """Columns node, small (the vector in one byte a component) and sides (its side of each set of planes, as a number).
+
+    Each ``search`` has planes of its own.
+    """
     planes_in_set = max(1, int(np.log2(1 + n_vectors / 16)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +73,7 @@ def rounded_with_sides(vectors: DataFrame, n_vectors: int) -> DataFrame:
             for dim in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == dim))
                 unit = unit_rows(part.column("vector"), dim)
-                planes = np.random.default_rng(int(dim)).normal(size=(dim, PLANE_SETS * planes_in_set))
+                planes = np.random.default_rng([int(dim), search]).normal(size=(dim, PLANE_SETS * planes_in_set))
                 above = (unit @ planes > 0).reshape(len(unit), PLANE_SETS, planes_in_set)
                 sides = (above * (1 << np.arange(planes_in_set))).sum(2) + (int(dim) << 32)
                 yield pa.RecordBatch.from_arrays(
@@ -80,27 +86,28 @@ def rounded_with_sides(vectors: DataFrame, n_vectors: int) -> DataFrame:
 def compared(members: DataFrame, key: Column, k: int) -> DataFrame:
     """Compare the members that share a key; each gets its k nearest among them that beat its ``floor``.
 
-    ``members`` has node, small and floor. Many members are dealt into smaller groups.
+    ``members`` has node, small, floor and own; those with the same ``own`` are not
+    compared. Many members are dealt into smaller groups.
     Returns node, other, similarity.
     """
     keyed = members.withColumn("key", key)
     sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     group = F.pmod(F.xxhash64("node", "key"), 1 + F.floor((F.col("size") - 1) / GROUP))
     groups = keyed.join(sizes, "key").groupBy("key", group.alias("group")).agg(
-        F.collect_list(F.struct("node", "small", "floor")).alias("rows")).select("rows")
+        F.collect_list(F.struct("node", "small", "floor", "own")).alias("rows")).select("rows")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for rows in batch.column("rows"):
-                nodes, floor = (rows.values.field(name).to_numpy(zero_copy_only=False) for name in ("node", "floor"))
+                nodes, floor, own = (rows.values.field(name).to_numpy(zero_copy_only=False) for name in ("node", "floor", "own"))
                 small = rows.values.field("small").to_pylist()
                 if len(nodes) < 2 or len(set(map(len, small))) > 1:
                     continue
                 matrix = np.frombuffer(b"".join(small), dtype="i1").reshape(len(nodes), -1).astype("f4")
                 matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
                 similar = matrix @ matrix.T
-                similar[nodes[:, None] == nodes] = -2
+                similar[own[:, None] == own] = -2
                 best = np.argsort(-similar, axis=1)[:, :k]
                 values = np.take_along_axis(similar, best, 1)
                 row, column = np.nonzero((values > floor[:, None]) & (values > -2))
@@ -121,7 +128,7 @@ def nearest(edges: DataFrame, k: int) -> DataFrame:
 def refined(graph: DataFrame, rounded: DataFrame, k: int) -> DataFrame:
     """One round: compare the neighbours, in both directions, of every node whose surroundings changed."""
     floors = graph.groupBy("node").agg(F.when(F.count(F.lit(1)) >= k, F.min("similarity")).otherwise(-1.5).alias("floor"))
-    members = rounded.select("node", "small").join(floors, "node", "left").withColumn("floor", F.coalesce("floor", F.lit(-1.5).cast("double")))
+    members = rounded.select("node", "small").join(floors, "node", "left").withColumn("floor", F.coalesce("floor", F.lit(-1.5).cast("double"))).withColumn("own", F.col("node"))
     both = graph.select(F.col("node").alias("centre"), F.col("other").alias("node"), "fresh").union(
         graph.select(F.col("other").alias("centre"), "node", "fresh"))
     changed = both.where("fresh").select("centre").distinct()
@@ -155,6 +162,14 @@ def confirmed(edges: DataFrame, vectors: DataFrame, similarity: float) -> DataFr
     return pairs.mapInArrow(run, "node long, other long")
 
 
+def links_between(vectors: DataFrame, groups: DataFrame, n_vectors: int, search: int, similarity: float, k: int) -> DataFrame:
+    """Links (node, other) between different groups, found by comparing all vectors under new planes."""
+    rounded = durable(rounded_with_sides(vectors, n_vectors, search).join(groups, "node", "left"))
+    members = rounded.select("node", "small", F.lit(similarity - ROUNDING).alias("floor"), F.coalesce("component", "node").alias("own"),
+                             F.posexplode("sides").alias("set", "side"))
+    return confirmed(compared(members, F.struct("set", "side"), k), vectors, similarity)
+
+
 def link_counts(vectors: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """Columns node and links: for each grouped vector, how many rows other than its copies it links with.
 
@@ -180,8 +195,14 @@ def link_counts(vectors: DataFrame, groups: DataFrame, similarity: float) -> Dat
 
 
 def audited_recall(vectors: DataFrame, groups: DataFrame, similarity: float) -> float:
-    """Share of the links of AUDIT_VECTORS sampled vectors, found by comparing them with all, that lie within a group."""
-    sample = vectors.orderBy(F.xxhash64("node")).limit(AUDIT_VECTORS).select("node", "vector").collect()
+    """Share of a vector's links that lie within its group, on average over sampled vectors that have any.
+
+    AUDIT_VECTORS vectors are compared with all: half of them drawn from all
+    vectors, half from different groups, so that large groups do not outweigh small ones.
+    """
+    one_each = groups.groupBy("component").agg(F.min_by("node", F.xxhash64("node")).alias("node")).select("node")
+    drawn = [rows.orderBy(F.xxhash64("node")).limit(AUDIT_VECTORS // 2) for rows in (vectors.select("node"), one_each)]
+    sample = vectors.join(drawn[0].union(drawn[1]).distinct(), "node").select("node", "vector").collect()
     by_length: dict[int, list] = {}
     for row in sample:
         by_length.setdefault(len(row["vector"]), []).append(row)
@@ -200,9 +221,9 @@ def audited_recall(vectors: DataFrame, groups: DataFrame, similarity: float) ->
 
     links = vectors.select("node", "vector").mapInArrow(run, "node long, query long")
     a, b = groups.toDF("node", "a"), groups.toDF("query", "b")
-    total, within = links.join(a, "node", "left").join(b, "query", "left").agg(
-        F.count(F.lit(1)), F.count(F.when(F.col("a") == F.col("b"), 1))).first()
-    return within / total if total else 1.0
+    within = F.coalesce(F.col("a") == F.col("b"), F.lit(False)).cast("double")
+    recall = links.join(a, "node", "left").join(b, "query", "left").groupBy("query").agg(F.avg(within).alias("recall"))
+    return recall.agg(F.coalesce(F.avg("recall"), F.lit(1.0))).first()[0]
 
 
 def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY, k: int = NEIGHBOURS) -> DataFrame:
@@ -212,20 +233,23 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY, k
     null, zero or empty, or hold null or non-finite components, link with nothing;
     so do vectors of different lengths. Copies link with each other. Rows without
     an id are kept, with null component_id. Rows that repeat an id count as copies.
+    Fails if too many links stay undiscovered.
     """
     distinct = durable(usable_vectors(vectors))
     n_vectors = distinct.count()
     rounded = durable(rounded_with_sides(distinct, n_vectors))
-    start = rounded.select("node", "small", F.lit(-1.5).alias("floor"), F.posexplode("sides").alias("set", "side"))
+    start = rounded.select("node", "small", F.lit(-1.5).alias("floor"), F.col("node").alias("own"), F.posexplode("sides").alias("set", "side"))
     graph = durable(nearest(compared(start, F.struct("set", "side"), k).withColumn("fresh", F.lit(True)), k))
-    while True:
-        graph = descend(graph, rounded, k)
-        groups = durable(connected_components(confirmed(graph.where(F.col("similarity") >= similarity - ROUNDING), distinct, similarity)))
-        if audited_recall(distinct, groups, similarity) >= AUDIT_RECALL or k >= n_vectors:
+    graph = descend(graph, rounded, k)
+    links = durable(confirmed(graph.where(F.col("similarity") >= similarity - ROUNDING), distinct, similarity))
+    for search in range(1, SEARCHES + 1):
+        groups = durable(connected_components(links))
+        missed = durable(links_between(distinct, groups, n_vectors, search, similarity, k))
+        if missed.isEmpty() and audited_recall(distinct, groups, similarity) >= AUDIT_RECALL:
             break
-        k *= 2
-        saturated = graph.groupBy("node").agg(F.min("similarity").alias("least")).where(F.col("least") >= similarity - ROUNDING)
-        graph = graph.join(saturated.withColumn("full", F.lit(True)), "node", "left").withColumn("fresh", F.coalesce("full", F.lit(False))).drop("least", "full")
+        links = links.union(missed)
+    else:
+        raise RuntimeError(f"near-duplicate vectors: links between groups are still missing after {SEARCHES} searches")
     counted = distinct.join(groups, "node", "left").join(link_counts(distinct, groups, similarity), "node", "left").select(
         F.col("vector").alias("same"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "node").alias("component"))
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.transform("embedding", lambda x: x.cast("double")).alias("vector"))

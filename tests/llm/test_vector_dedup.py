@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from cellforge.llm import vector_dedup
 from cellforge.llm.vector_dedup import near_duplicate_embeddings, near_duplicate_vectors
@@ -52,6 +53,22 @@ def test_clusters_pairs_and_odd_rows(spark, monkeypatch):
     assert result(near_duplicate_vectors(table(spark, rows))) == brute_force(rows)
 
 
+def test_pairs_beside_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "PLANE_SETS", 4)
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(400, 48))
+    vectors = [*centres, *(centres[:150] + rng.normal(size=(150, 48)) * 0.28), *(centres[399] + rng.normal(size=(300, 48)) * 0.1)]
+    rows = [(i, [float(x) for x in vector]) for i, vector in enumerate(vectors)]
+    assert result(near_duplicate_vectors(table(spark, rows), k=3)) == brute_force(rows)
+
+
+def test_missing_links_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SEARCHES", 2)
+    monkeypatch.setattr(vector_dedup, "audited_recall", lambda *_: 0.5)
+    with pytest.raises(RuntimeError, match="still missing"):
+        near_duplicate_vectors(table(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])]))
+
+
 def test_small_tables(spark):
     assert near_duplicate_vectors(table(spark, [])).count() == 0
     rows = near_duplicate_vectors(table(spark, [(1, [1.0]), (1, [1.0]), (None, [1.0]), (None, None)])).collect()
