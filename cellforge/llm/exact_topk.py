@@ -24,20 +24,20 @@ SCALE = 64
 BINS = 256
 #: Vectors in a block: a pair of blocks makes a score matrix of 8 MB.
 BLOCK = 1024
-#: Scaled components beyond this could make sums that a 64-bit integer cannot hold.
-LARGEST = 2 ** 26
+#: Scores have to stay below this; larger ones stop the search.
+LARGEST = 2 ** 62
 
 
-def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
-    """Columns vec_id and q: floor(scale * x) of each component.
+def scaled_vectors(vectors: DataFrame, scale: int = SCALE, *columns: str) -> DataFrame:
+    """Columns vec_id, q (each component times ``scale``, still to be rounded down) and the given ones.
 
-    Vectors take no part if they are null or empty, or hold a null, non-finite
-    or extremely large component; neither do rows without an id.
+    Vectors take no part if they are null or empty, or hold a null or non-finite
+    component; neither do rows without an id.
     """
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) * scale < LARGEST, F.lit(False)))
+    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
+    usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     return (vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & usable)
-            .select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("q")))
+            .select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("q"), *columns))
 
 
 def in_blocks(rows: DataFrame, name: str, n_blocks: int, key: Column, *columns: str) -> DataFrame:
@@ -48,23 +48,41 @@ def in_blocks(rows: DataFrame, name: str, n_blocks: int, key: Column, *columns:
 
 
 def block_pairs(queries: DataFrame, candidates: DataFrame, n_candidate_blocks: int, n_query_blocks: int) -> DataFrame:
-    """Each query block beside each candidate block of the same vector length."""
-    blocks = in_blocks(queries, "query", n_query_blocks, F.col("vec_id"), "vec_id", "q", "low", "above")
+    """Each query block, with all columns of ``queries``, beside each candidate block of the same vector length."""
+    blocks = in_blocks(queries, "query", n_query_blocks, F.col("vec_id"), *queries.columns)
     everywhere = blocks.withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(n_candidate_blocks - 1))))
     return everywhere.join(candidates, ["candidate", "dim"]).select("query_rows", "candidate_rows")
 
 
-def _matrix(rows: pa.StructArray, dim: int):
-    return rows.field("q").flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+def matrix(rows: pa.StructArray, dim: int):
+    """The vectors of a block, rounded down to whole numbers."""
+    import numpy as np
+
+    return np.floor(rows.field("q").flatten().to_numpy(zero_copy_only=False).reshape(-1, dim))
+
+
+def _modulo(numbers):
+    """Whole numbers of any size modulo 2 ** 64."""
+    import numpy as np
+
+    rest = np.fmod(numbers, 2.0 ** 64)
+    return np.where(rest < 0, -(-np.minimum(rest, 0)).astype("u8"), np.maximum(rest, 0).astype("u8"))
 
 
-def products(queries, candidates):
-    """Exact integer inner products; floating point is used where it cannot round."""
+def products(queries, candidates, own):
+    """Exact inner products of vectors of whole numbers; those marked as ``own`` may be wrong.
+
+    Floating point is used where it cannot round, else 64-bit arithmetic modulo
+    2 ** 64, which is exact for every result that fits.
+    """
     import numpy as np
 
+    near = queries @ candidates.T
     if queries.shape[1] * float(np.abs(queries).max()) * float(np.abs(candidates).max()) < 2 ** 53:
-        return (queries.astype("f8") @ candidates.astype("f8").T).astype("i8")
-    return queries @ candidates.T
+        return near.astype("i8")
+    if not (own | (np.abs(near) + np.abs(queries) @ np.abs(candidates).T * 2.0 ** -40 < LARGEST)).all():
+        raise OverflowError("inner products of these vectors do not fit in 62 bits; scale them down")
+    return (_modulo(queries) @ _modulo(candidates).T).view("i8")
 
 
 def map_scores(pairs: DataFrame, rows_of: Callable, schema: str) -> DataFrame:
@@ -81,8 +99,8 @@ def map_scores(pairs: DataFrame, rows_of: Callable, schema: str) -> DataFrame:
                 dim = len(query.field("q")[0])
                 ids, low, above, others = (column.to_numpy(zero_copy_only=False) for column in (
                     query.field("vec_id"), query.field("low"), query.field("above"), candidate.field("vec_id")))
-                scores = products(_matrix(query, dim), _matrix(candidate, dim))
-                columns = rows_of(ids, low, above, others, scores, ids[:, None] == others[None, :])
+                own = ids[:, None] == others[None, :]
+                columns = rows_of(ids, low, above, others, products(matrix(query, dim), matrix(candidate, dim), own), own)
                 yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names)
 
     return pairs.mapInArrow(run, schema)
@@ -141,12 +159,13 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     ``vectors`` has vec_id and embedding; ``is_query`` picks the query rows. Ties
     go to the smaller id; queries with fewer than k candidates get them all. Only
     vectors of the same length are compared. An exact repeat of a row counts once.
+    Scores of 2 ** 62 and more raise an error.
     """
-    rows = durable(integer_vectors(vectors).distinct())
+    rows = durable(scaled_vectors(vectors).distinct())
     n_rows, n_queries, square = rows.agg(
         F.count(F.lit(1)), F.count(F.when(is_query, 1)),
-        F.max(F.aggregate("q", F.lit(0.0), lambda total, x: total + x * x))).first()
-    largest = int(square or 0) + 1
+        F.max(F.aggregate("q", F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1)))).first()
+    largest = int(min(square or 0, LARGEST - 2)) + 1
     n_blocks, n_query_blocks = 1 + n_rows // BLOCK, 1 + n_queries // BLOCK
     candidates = in_blocks(rows, "candidate", n_blocks, F.col("vec_id"), "vec_id", "q")
     queries = rows.where(is_query).withColumns({"low": F.lit(-largest).cast("long"), "above": F.lit(0).cast("long")})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cellforge.llm import exact_topk
@@ -46,6 +47,14 @@ def test_random_vectors(spark, monkeypatch):
     check(spark, [(int(i), [float(x) for x in rng.normal(size=6).astype("f4") * 10.0 ** rng.integers(-1, 4)]) for i in range(90)])
 
 
+def test_large_components_take_part(spark):
+    rows = [(1, [2.0 ** 20, 3.0]), (2, [2.0 ** 22 + 1, -1.0]), (3, [0.25, 2.0 ** 24]), (4, [2.0 ** 48, 0.5]), (5, [0.0, 2.0 ** 45]), (6, [-0.3, 7.0])]
+    check(spark, rows[:3] + rows[5:])
+    check(spark, rows[3:])
+    with pytest.raises(Exception, match="scale them down"):
+        check(spark, [(2, [2.0 ** 40]), (4, [2.0 ** 40])])
+
+
 def test_few_and_no_rows(spark):
     check(spark, [(0, [1.0]), (1, [2.0])])
     check(spark, [(0, [1.0])])
