@@ -2,11 +2,13 @@
 
     python -m cellforge generate SPEC.toml --output ROOT [--source PATH]
     python -m cellforge etl SPEC.toml [--var name=value ...]
+    python -m cellforge encode SPEC.toml --model-dir DIR --output DIR
     python -m cellforge encode --wide PATH --model-dir DIR --output DIR
     python -m cellforge model SPEC.toml --mode train|predict
 
 ``generate`` reads the spec's catalog table unless ``--source`` names a
-Parquet path. Run it with ``spark-submit`` (or plain ``python`` for a local
+Parquet path. ``encode`` takes any table with a spec; with ``--wide`` it encodes
+the per-user table that the Generate job's features are joined to. Run it with ``spark-submit`` (or plain ``python`` for a local
 session); settings such as ``spark.checkpoint.dir`` come from the session.
 """
 
@@ -29,7 +31,9 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("spec")
     e.add_argument("--var", action="append", default=[], help="name=value for ${name} in the spec")
     n = sub.add_parser("encode", help="vectors from a wide per-entity table")
-    n.add_argument("--wide", required=True, help="Parquet path of the wide table")
+    inputs = n.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("spec", nargs="?", help="spec naming the table and its columns")
+    inputs.add_argument("--wide", help="Parquet path of the wide per-user table")
     n.add_argument("--model-dir", required=True)
     n.add_argument("--output", required=True)
     m = sub.add_parser("model", help="train or apply a model")
@@ -59,9 +63,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         for table in run_etl(spark, spec):
             print(table)
     elif args.job == "encode":
-        from cellforge.plans.encoding import run_encode_job
+        if args.spec:
+            from cellforge.plans.spec_encoding import EncodeSpec, run_spec_encode_job
 
-        run_encode_job(spark.read.parquet(args.wide), args.model_dir, args.output)
+            with open(args.spec) as f:
+                run_spec_encode_job(spark, EncodeSpec.from_toml(f.read()), args.model_dir, args.output)
+        else:
+            from cellforge.plans.encoding import run_encode_job
+
+            run_encode_job(spark.read.parquet(args.wide), args.model_dir, args.output)
         print(args.output)
     else:
         from cellforge.plans.models import parse_algo_specs, run_model_job

@@ -23,6 +23,7 @@ from cellforge.functions.vectors import dense_reason, dense_values, dense_vector
 from cellforge.operators.encoding import AGE_SPLITS, CLICK_COUNT_SPLITS, ORDER_COUNT_SPLITS, assembler, \
     bucketizer, forget_category_count, frequency_indexer, map_slots, one_hot, vector_indexer
 from cellforge.operators.calculator import all_features
+from cellforge.plans.etl import session_database, write_rejects
 from cellforge.plans.features import shop_spec
 from cellforge.spec import FeatureSpec, Task
 from cellforge.session import path_exists, run_id, work_path
@@ -144,14 +145,13 @@ def sparse_text_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparse_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted sparse feature text as sparse vectors (indices ascending)."""
-    return rows_where_null(sparse_text_parsed(spark, data_dir), "reason", ["sample_id", "features"])
+    """Accepted sparse feature text as sparse vectors (indices ascending).
 
-
-def sparse_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected sparse feature text: sample_id and reason."""
-    p = sparse_text_parsed(spark, data_dir)
-    return p.where(F.col("reason").isNotNull()).select("sample_id", "reason")
+    Rejected samples are written to the table ``rejected_feature_text``, with the reason.
+    """
+    parsed = sparse_text_parsed(spark, data_dir)
+    write_rejects(spark, parsed.where(F.col("reason").isNotNull()).select("sample_id", "reason"), f"{session_database(spark)}.rejected_feature_text")
+    return rows_where_null(parsed, "reason", ["sample_id", "features"])
 
 
 def vector_category_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ TOML layout (``${name}`` placeholders are filled from ``variables``)::
 
 from __future__ import annotations
 
+import logging
 import re
 import string
 import tomllib
@@ -42,6 +43,8 @@ from cellforge.sources.tables import register_file_view
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
+log = logging.getLogger("cellforge.etl")
+
 
 class EtlTaskError(RuntimeError):
     """An ETL task failed; the message names the task."""
@@ -113,7 +116,8 @@ def write_table(spark: SparkSession, result: DataFrame, target: str, replace: bo
 
     Without ``replace`` the table must not exist. With it, the result is
     written to a staging table first; the old table is dropped and the
-    staging table renamed only after that write succeeded.
+    staging table renamed only after that write succeeded. A failed write
+    leaves the old table and no staging table.
     """
     if not spark.catalog.tableExists(target):
         result.write.mode("errorifexists").saveAsTable(target)
@@ -121,12 +125,25 @@ def write_table(spark: SparkSession, result: DataFrame, target: str, replace: bo
         raise ValueError(f"table {target} already exists")
     else:
         staging = f"{target}__staging_{run_id()}"
-        result.write.mode("errorifexists").saveAsTable(staging)
+        result.limit(0).write.mode("errorifexists").saveAsTable(staging)
+        try:
+            result.write.insertInto(staging)
+        except Exception:
+            spark.sql(f"DROP TABLE {staging}")
+            raise
         spark.sql(f"DROP TABLE IF EXISTS {target}")
         spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
     return target
 
 
+def write_rejects(spark: SparkSession, rejects: DataFrame, table: str) -> int:
+    """Replace ``table`` by the rejected rows; logs and returns their number."""
+    write_table(spark, rejects, table, replace=True)
+    n = spark.table(table).count()
+    log.info("%d rejected samples are in %s", n, table)
+    return n
+
+
 def run_task(spark: SparkSession, task: EtlTask, database: str | None = None) -> str:
     """Run one task; returns the output table's qualified name."""
     target = _qualified(task.output, database)

@@ -16,6 +16,7 @@ from cellforge.functions.dates import after_day_filter, day_of
 from cellforge.functions.numbers import decimal_text_to_double, fixed_text
 from cellforge.operators.calculator import all_features, calculator_view, compute_features, feature_calculator
 from cellforge.operators.dimensions import equal_width_edges
+from cellforge.plans.etl import session_database, write_table
 from cellforge.plans.features import CUTOFF, calculator_sql, click_log, click_spec, shop_spec
 from cellforge.plans.generate import read_feature_dataset, run_feature_job
 from cellforge.session import run_id, work_path
@@ -142,9 +143,10 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Model job's text training table: each labelled user's shares at the feature dictionary's indices.
 
-    Written as a table of its own (userid, label, features, unlisted). Values without
-    a dictionary entry are counted per user in ``unlisted`` and listed, with their
-    number of users, in ``unlisted_values`` beside it.
+    It replaces the catalog table ``purchase_training`` (userid, label, features,
+    unlisted), which a Model spec can name with ``format = "table"`` and ``idColumn =
+    "userid"``. Values without a dictionary entry are counted per user in ``unlisted``
+    and listed, with their number of users, in ``purchase_training_unlisted``.
     """
     spec = FeatureSpec(keys=("userid",), calculators=SHARES, range=DateRange("data_dt", CUTOFF))
     shares = listed_shares(all_features(click_log(spark, data_dir), spec), "userid").join(
@@ -155,10 +157,10 @@ def training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     users = shares.groupBy("userid").agg(F.array_join(text, ",").alias("features"), F.count_if(F.col("feature_idx").isNull()).alias("unlisted"))
     table = read_table(spark, data_dir, "user_labels").select("userid", "label").join(users, "userid", "left").select(
         "userid", "label", F.coalesce("features", F.lit("")).alias("features"), F.coalesce("unlisted", F.lit(0)).alias("unlisted"))
-    folder = work_path(spark, f"training_table_{run_id()}")
-    table.write.parquet(f"{folder}/samples")
-    shares.where(F.col("feature_idx").isNull()).groupBy("block", "value").agg(F.count(F.lit(1)).alias("users")).write.parquet(f"{folder}/unlisted_values")
-    return spark.read.parquet(f"{folder}/samples")
+    database = session_database(spark)
+    unlisted = shares.where(F.col("feature_idx").isNull()).groupBy("block", "value").agg(F.count(F.lit(1)).alias("users"))
+    write_table(spark, unlisted, f"{database}.purchase_training_unlisted", replace=True)
+    return spark.table(write_table(spark, table, f"{database}.purchase_training", replace=True))
 
 
 # Reference SQL (DuckDB dialect) stating what the queries return.

@@ -15,11 +15,16 @@ Model job TOML layout::
         datapath = "/shared/train_libsvm"     # LIBSVM files, or a table with format = "table"
         format = "libsvm"
         dicTable = "feature_dict"             # optional: its row count is the vector width
+        idColumn = "sample_id"                # optional: the id column of a table
         outPutTable = "predictions"
+        rejectTable = "rejected_samples"      # optional: rejected samples, with the reason
         [[Algo.Params]]
             name = "regParam"
             type = "double"
             value = "10,0.01"
+
+``name`` is ``lr`` (logistic regression), ``rf`` (random forest) or ``gbt``
+(gradient-boosted trees). Rows of LIBSVM files are identified by their line number.
 """
 
 from __future__ import annotations
@@ -29,26 +34,30 @@ import tomllib
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.functions.vectors import dense_vector, parse_feature_column, rows_where_null
-from cellforge.operators.encoding import frequency_indexer, map_slots, one_hot
-from cellforge.operators.training import accepted, auc_evaluator, grid_search, parse_training_text, \
+from cellforge.operators.calculator import all_features
+from cellforge.operators.encoding import map_slots
+from cellforge.operators.training import GridResult, accepted, auc_evaluator, grid_search, parse_training_text, \
     positive_probability, rejected, split_part, typed_param
 from cellforge.plans.encoding import assemble_feature_vector
-from cellforge.plans.etl import session_database, write_table
-from cellforge.session import path_exists, work_path
-from cellforge.sources.libsvm import read_libsvm, write_libsvm
+from cellforge.plans.etl import session_database, write_rejects, write_table
+from cellforge.session import path_exists, run_id, work_path
+from cellforge.sources.libsvm import libsvm_width, read_libsvm, read_numbered_libsvm, write_libsvm
 from cellforge.sources.tables import read_table
+from cellforge.spec import Calculator, FeatureSpec, Task
 
 log = logging.getLogger("cellforge.models")
 
 SEED = 42
-ESTIMATORS = {"lr": LogisticRegression}
+ESTIMATORS = {"lr": LogisticRegression, "rf": RandomForestClassifier, "gbt": GBTClassifier}
 
 
 def dictionary_vector_width(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,22 +74,27 @@ def parsed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_training_text(read_table(spark, data_dir, "train_samples"), vector_width(spark, data_dir))
 
 
-def training_set_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def accepted_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted samples as (sample_id, label, features) of the dictionary's width."""
     return accepted(parsed_samples(spark, data_dir))
 
 
-def training_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected samples with their reason."""
-    return rejected(parsed_samples(spark, data_dir))
+def training_set_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted samples; the rejected ones are written to the table ``rejected_samples``, with the reason."""
+    parsed = parsed_samples(spark, data_dir)
+    write_rejects(spark, rejected(parsed), f"{session_database(spark)}.rejected_samples")
+    return accepted(parsed)
+
+
+def export_libsvm(spark: SparkSession, data_dir: str) -> str:
+    """Write the accepted samples as LIBSVM text to a folder of their own."""
+    return write_libsvm(accepted_samples(spark, data_dir), work_path(spark, "exports", f"train_libsvm_{run_id()}"))
 
 
 def libsvm_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the accepted samples as LIBSVM text; return the lines read back as
     label, one-based indices and values."""
-    path = work_path(spark, "exports", "train_libsvm")
-    write_libsvm(training_set_from_text(spark, data_dir), path, vector_width(spark, data_dir))
-    lines = spark.read.text(path)
+    lines = spark.read.text(export_libsvm(spark, data_dir))
     tokens = F.split(F.trim("value"), " ")
     pairs = F.transform(F.slice(tokens, 2, 1 << 30), lambda t: F.split(t, ":"))
     return lines.select(tokens[0].cast("double").alias("label"),
@@ -90,13 +104,12 @@ def libsvm_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def libsvm_import_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the exported LIBSVM files at the dictionary's width, not the width in the files."""
-    libsvm_export(spark, data_dir)
-    return read_libsvm(spark, work_path(spark, "exports", "train_libsvm"), vector_width(spark, data_dir))
+    return read_libsvm(spark, export_libsvm(spark, data_dir), vector_width(spark, data_dir))
 
 
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted sample in 'train' (80%) or 'validation' (20%), seed 42."""
-    return training_set_from_text(spark, data_dir).select("sample_id", split_part("sample_id", 0.8, SEED)
+    return accepted_samples(spark, data_dir).select("sample_id", split_part("sample_id", 0.8, SEED)
                                                           .alias("part"))
 
 
@@ -106,7 +119,7 @@ def fit_default(data: DataFrame) -> LogisticRegressionModel:
 
 def lr_fit_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """A default logistic regression on all accepted samples: width, intercept, training AUC."""
-    data = training_set_from_text(spark, data_dir).persist()
+    data = accepted_samples(spark, data_dir).persist()
     try:
         model = fit_default(data)
         auc = auc_evaluator().evaluate(model.transform(data))
@@ -117,7 +130,11 @@ def lr_fit_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_table(spark: SparkSession, result, estimator) -> DataFrame:
-    """One row per candidate: its regularisation settings, validation AUC and whether it won."""
+    """One row per candidate: its settings, validation AUC and whether it won."""
+    if not isinstance(estimator, LogisticRegression):
+        rows = [({name: str(value) for name, value in c.items()}, float(auc), i == result.best_index)
+                for i, (c, auc) in enumerate(zip(result.candidates, result.scores))]
+        return spark.createDataFrame(rows, "params map<string,string>, val_auc double, chosen boolean")
     rows = [(float(c.get("regParam", estimator.getRegParam())),
              float(c.get("elasticNetParam", estimator.getElasticNetParam())), float(auc),
              i == result.best_index)
@@ -128,7 +145,7 @@ def candidate_table(spark: SparkSession, result, estimator) -> DataFrame:
 
 def lr_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUC of regParam 0.01, 0.1, 10 x elasticNetParam 0, 1 on one split."""
-    data = training_set_from_text(spark, data_dir).persist()
+    data = accepted_samples(spark, data_dir).persist()
     estimator = LogisticRegression()
     try:
         result = grid_search(estimator, {"regParam": [0.01, 0.1, 10.0], "elasticNetParam": [0.0, 1.0]},
@@ -149,13 +166,13 @@ def score(model, data: DataFrame, id_col: str = "sample_id") -> DataFrame:
 
 def lr_score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin, probability and prediction of the default model for every accepted sample."""
-    data = training_set_from_text(spark, data_dir)
+    data = accepted_samples(spark, data_dir)
     return score(fit_default(data), data)
 
 
 def score_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 accepted samples with the smallest ids, scored (the limit runs before scoring)."""
-    data = training_set_from_text(spark, data_dir)
+    data = accepted_samples(spark, data_dir)
     model = fit_default(data)
     first = data.orderBy("sample_id").limit(100)
     return score(model, first).select("sample_id", "probability", "prediction")
@@ -173,7 +190,7 @@ def save_model(model, path: str) -> str:
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities from a fitted model and from its saved and reloaded copy."""
-    data = training_set_from_text(spark, data_dir)
+    data = accepted_samples(spark, data_dir)
     model = fit_default(data)
     path = save_model(model, work_path(spark, "models", "lr_default"))
     loaded = LogisticRegressionModel.load(path)
@@ -227,6 +244,8 @@ class AlgoSpec:
     datapath: str | None = None
     data_format: str = "libsvm"
     dic_table: str | None = None
+    id_column: str = "sample_id"
+    reject_table: str | None = None
 
 
 def parse_algo_specs(text: str) -> list[AlgoSpec]:
@@ -243,7 +262,7 @@ def parse_algo_specs(text: str) -> list[AlgoSpec]:
         if fmt not in ("libsvm", "table"):
             raise ValueError(f"unknown data format {fmt!r}; use libsvm or table")
         specs.append(AlgoSpec(a["name"], a["modelpath"], params, a.get("outPutTable"), a.get("datapath"),
-                              fmt, a.get("dicTable")))
+                              fmt, a.get("dicTable"), a.get("idColumn", "sample_id"), a.get("rejectTable")))
     return specs
 
 
@@ -253,18 +272,13 @@ def spec_width(spark: SparkSession, spec: AlgoSpec) -> int | None:
 
 
 def load_samples(spark: SparkSession, spec: AlgoSpec, width: int | None) -> DataFrame:
-    """The spec's training data as (sample_id, label, features text or vector)."""
+    """The spec's data as (sample_id, label, features text or vector); LIBSVM rows have their line number as id."""
     if not spec.datapath:
         raise ValueError("the model spec names no datapath and no samples were given")
     if spec.data_format == "table":
-        return spark.table(spec.datapath)
-    reader = spark.read.format("libsvm")
-    if width:
-        reader = reader.option("numFeatures", int(width))
-    data = reader.load(spec.datapath)
-    # LIBSVM rows carry no id; a hash of the row's label and values identifies it.
-    return data.select(F.xxhash64("label", vector_to_array(F.col("features"))).alias("sample_id"),
-                       "label", "features")
+        return spark.table(spec.datapath).withColumnRenamed(spec.id_column, "sample_id")
+    rows = read_numbered_libsvm(spark, spec.datapath, width or libsvm_width(spark, spec.datapath))
+    return rows.select(F.col("line_no").alias("sample_id"), "label", "features")
 
 
 @dataclass
@@ -286,29 +300,71 @@ def _accepted_samples(samples: DataFrame, width: int | None) -> tuple[DataFrame,
     return parsed, accepted(parsed)
 
 
+def load_model(spark: SparkSession, path: str):
+    """A saved model of whatever class it has."""
+    return DefaultParamsReader.loadParamsInstance(path, spark.sparkContext)
+
+
+def train_algorithms(spark: SparkSession, specs: list[AlgoSpec], samples: DataFrame,
+                     width: int | None) -> tuple[list[tuple[object, GridResult]], int]:
+    """Tune each spec's algorithm on the same split of the same samples, then save all models.
+
+    Returns each spec's estimator and search result, and the number of rejected
+    samples. Nothing is saved unless all of them could be trained. Rejected samples go to
+    the first ``rejectTable`` that a spec names.
+    """
+    parsed, data = _accepted_samples(samples, width)
+    data = data.persist()
+    try:
+        rejects = parsed.where(F.col("reason").isNotNull()).select("sample_id", "reason")
+        target = next((spec.reject_table for spec in specs if spec.reject_table), None)
+        n_rejected = write_rejects(spark, rejects, target) if target else rejects.count()
+        log.info("dropped %d samples with unusable label or features", n_rejected)
+        trained = []
+        for spec in specs:
+            estimator = ESTIMATORS[spec.name]()
+            if estimator.hasParam("seed"):
+                estimator.setSeed(SEED)
+            trained.append((estimator, grid_search(estimator, spec.params, data, "sample_id", 0.8, SEED)))
+    finally:
+        data.unpersist()
+    for spec, (_, result) in zip(specs, trained):
+        save_model(result.best_model, spec.modelpath)
+    return trained, n_rejected
+
+
+def predictions(model, rows: DataFrame) -> DataFrame:
+    """(sample_id, probability, prediction) from a model of any class."""
+    return model.transform(rows).select("sample_id", positive_probability().alias("probability")).withColumn(
+        "prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
+
+
+def score_libsvm_files(spark: SparkSession, model_path: str, data_path: str, out_table: str) -> DataFrame:
+    """Score every line of LIBSVM files with a saved model: line_no, label, entries, probability and prediction.
+
+    The predictions replace ``out_table``. Lines keep their numbers on every read,
+    so a prediction can be traced back to its line.
+    """
+    model = load_model(spark, model_path)
+    rows = read_numbered_libsvm(spark, data_path, model.numFeatures)
+    scored = model.transform(rows).select("line_no", "label", "entries", positive_probability().alias("probability"))
+    write_table(spark, scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)), out_table, replace=True)
+    return spark.table(out_table)
+
+
 def run_model_job(spark: SparkSession, spec: AlgoSpec, mode: str, samples: DataFrame | None = None,
                   width: int | None = None):
     """``train``: tune, refit the best candidate on all samples and save it.
     ``predict``: load the saved model and score; predictions go to ``outPutTable``."""
     if mode not in ("train", "predict"):
         raise ValueError(f"unknown mode {mode!r}; use train or predict")
-    estimator = ESTIMATORS[spec.name]()
     width = width or spec_width(spark, spec)
     if mode == "train":
         if samples is None:
             samples = load_samples(spark, spec, width)
-        parsed, data = _accepted_samples(samples, width)
-        data = data.persist()
-        try:
-            n_rejected = parsed.where(F.col("reason").isNotNull()).count()
-            log.info("dropped %d samples with unusable label or features", n_rejected)
-            params = spec.params or {"regParam": [estimator.getRegParam()]}
-            result = grid_search(estimator, params, data, "sample_id", 0.8, SEED)
-        finally:
-            data.unpersist()
-        save_model(result.best_model, spec.modelpath)
+        [(estimator, result)], n_rejected = train_algorithms(spark, [spec], samples, width)
         return TrainResult(candidate_table(spark, result, estimator), n_rejected, spec.modelpath)
-    model = LogisticRegressionModel.load(spec.modelpath)
+    model = load_model(spark, spec.modelpath)
     if samples is None:
         samples = load_samples(spark, spec, model.numFeatures)
     if isinstance(samples.schema["features"].dataType, VectorUDT):
@@ -317,7 +373,7 @@ def run_model_job(spark: SparkSession, spec: AlgoSpec, mode: str, samples: DataF
         parsed = parse_feature_column(samples.select("sample_id", "features"), "features", model.numFeatures,
                                       keep=["sample_id"])
         rows = rows_where_null(parsed, "reason", ["sample_id", "features"])
-    preds = score(model, rows).select("sample_id", "probability", "prediction")
+    preds = predictions(model, rows)
     if spec.out_table:
         write_table(spark, preds, spec.out_table, replace=True)
         return spark.table(spec.out_table)
@@ -359,75 +415,56 @@ def lr_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          vector_width(spark, data_dir))
 
 
-# End to end: click log to predictions for unlabelled users.
+def shop_algorithms(spark: SparkSession) -> list[AlgoSpec]:
+    blocks = {"lr": ("regParam", "double", "0.01"), "rf": ("numTrees", "int", "40"), "gbt": ("maxIter", "int", "15")}
+    return parse_algo_specs("".join(f"""
+[[Algo]]
+    name = "{name}"
+    modelpath = "{work_path(spark, 'models', f'samples_{name}')}"
+    rejectTable = "{session_database(spark)}.rejected_samples"
+    [[Algo.Params]]
+        name = "{param}"
+        type = "{kind}"
+        value = "{value}"
+""" for name, (param, kind, value) in blocks.items()))
 
-LV1 = 12
 
+def multi_algorithm_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare logistic regression, random forest and boosted trees on the same samples; every model is saved."""
+    specs = shop_algorithms(spark)
+    trained, _ = train_algorithms(spark, specs, read_table(spark, data_dir, "train_samples"), vector_width(spark, data_dir))
+    scores = [float(result.scores[result.best_index]) for _, result in trained]
+    rows = [(spec.name, auc, number == scores.index(max(scores))) for number, (spec, auc) in enumerate(zip(specs, scores))]
+    return spark.createDataFrame(rows, "algorithm string, val_auc double, chosen boolean")
 
-RECENT_AFTER = "2026-08-15"
-SPAN_END = "2026-08-29"
+
+# End to end: click log to predictions for unlabelled users.
+
+LV1 = 12
 
 
 def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per profile user over all log rows: click, order and amount totals, active days,
-    the click and order shares over cate_lv1 0..11, clicks and orders of the last
-    two weeks and days since the last active day (zeros, or a large gap, without
-    activity)."""
-    from cellforge.operators.calculator import all_features
-    from cellforge.spec import Calculator, FeatureSpec, Task
-
-    log_rows = read_table(spark, data_dir, "user_click_order")
+    """Per profile user over all log rows: click and order totals, active days, and the
+    click and order shares over cate_lv1 0..11; zeros without activity. Columns userid and features."""
     spec = FeatureSpec(keys=("userid",), calculators=(
         Calculator("cate_lv1", (Task("click_rate", "click", "rate"), Task("order_rate", "order_num", "rate"))),
-        Calculator("data_dt", (Task("click_total", "click", "sum"), Task("order_total", "order_num", "sum"),
-                               Task("amount_total", "amount", "sum"), Task("active_days", "click", "cells"))),
+        Calculator("data_dt", (Task("click_total", "click", "sum"), Task("order_total", "order_num", "sum"), Task("active_days", "click", "cells"))),
     )).validate()
-    feats = all_features(log_rows, spec)
-    day = F.try_to_date("data_dt")
-    recent_flag = day > F.lit(RECENT_AFTER).cast("date")
-    recency = (log_rows.where(F.col("userid").isNotNull()).groupBy("userid").agg(
-        F.coalesce(F.sum(F.when(recent_flag, F.col("click"))), F.lit(0)).cast("double").alias("recent_clicks"),
-        F.coalesce(F.sum(F.when(recent_flag, F.col("order_num"))), F.lit(0)).cast("double").alias("recent_orders"),
-        F.datediff(F.lit(SPAN_END).cast("date"), F.max(day)).cast("double").alias("idle_days")))
-    profile = read_table(spark, data_dir, "user_profile").select("userid", "sex", "ip_area", "client_id")
-    j = profile.join(feats, "userid", "left").join(recency, "userid", "left")
-    return j.select(
-        "userid", "sex", "ip_area", "client_id",
-        F.coalesce("click_total", F.lit(0.0)).alias("click_total"),
-        F.coalesce("order_total", F.lit(0.0)).alias("order_total"),
-        F.coalesce("amount_total", F.lit(0.0)).alias("amount_total"),
-        F.coalesce("active_days", F.lit(0)).cast("double").alias("active_days"),
-        F.coalesce("recent_clicks", F.lit(0.0)).alias("recent_clicks"),
-        F.coalesce("recent_orders", F.lit(0.0)).alias("recent_orders"),
-        F.coalesce("idle_days", F.lit(365.0)).alias("idle_days"),
-        map_slots("click_rate", LV1).alias("click_shares"),
-        map_slots("order_rate", LV1).alias("order_shares")).withColumn(
-        "activity_vec", dense_vector(F.concat(
-            F.array(F.log1p(F.greatest("click_total", F.lit(0.0))),
-                    F.log1p(F.greatest("order_total", F.lit(0.0))), F.col("active_days"),
-                    F.log1p(F.greatest("recent_clicks", F.lit(0.0))),
-                    F.log1p(F.greatest("recent_orders", F.lit(0.0))),
-                    F.log1p(F.greatest("idle_days", F.lit(0.0))),
-                    F.log1p(F.greatest("amount_total", F.lit(0.0))),
-                    (F.col("active_days") == 0).cast("double")),
-            F.col("click_shares"), F.col("order_shares"))))
+    features = all_features(read_table(spark, data_dir, "user_click_order"), spec)
+    counts = F.array(*(F.log1p(F.greatest(F.coalesce(name, F.lit(0)).cast("double"), F.lit(0.0))) for name in ("click_total", "order_total", "active_days")))
+    return read_table(spark, data_dir, "user_profile").select("userid").join(features, "userid", "left").select(
+        "userid", dense_vector(F.concat(counts, map_slots("click_rate", LV1), map_slots("order_rate", LV1))).alias("features"))
 
 
 def _prediction_pipeline() -> Pipeline:
-    """Profile categories one-hot encoded, beside the activity vector, into a logistic regression."""
-    from pyspark.ml.feature import VectorAssembler
-
-    cats = ["sex", "ip_area", "client_id"]
-    idx = [f"{c}_idx" for c in cats]
-    vecs = [f"{c}_vec" for c in cats]
-    return Pipeline(stages=[frequency_indexer(cats, idx), one_hot(idx, vecs),
-                            VectorAssembler(inputCols=[*vecs, "activity_vec"], outputCol="features"),
-                            LogisticRegression(regParam=0.01)])
+    """Scaled features into a logistic regression."""
+    return Pipeline(stages=[StandardScaler(inputCol="features", outputCol="scaled", withMean=True),
+                            LogisticRegression(featuresCol="scaled", regParam=0.05)])
 
 
 def events_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on labelled profile users (80% of them, seed 42), report held-out AUC,
-    save the fitted encoders and model, and score profile users without a label."""
+    save the fitted scaler and model as one, and score profile users without a label."""
     feats = activity_features(spark, data_dir).persist()
     try:
         labels = read_table(spark, data_dir, "user_labels").select("userid", F.col("label").cast("double"))

@@ -2,8 +2,8 @@
 
 A streaming aggregation keeps one state row per (userid, category) and, in
 update mode, emits the keys changed by each micro-batch with their running
-totals. Each batch's updates go to their own folder; the current table holds,
-per key, the row of the latest batch.
+totals. They update a table that holds one current row per key and is compacted
+as it grows, so that reading it does not depend on the number of batches.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellforge.sources.current import CurrentTable
 from cellforge.sources.tables import CLICK_LOG_SCHEMA
-from cellforge.streaming.common import batch_path, read_stream, start
+from cellforge.streaming.common import read_stream, start
 
 KEYS = ["userid", "category"]
-VALUES = ["clicks", "orders", "actions", "last_log_time"]
 
 
 def running_cells(stream: DataFrame) -> DataFrame:
@@ -32,16 +32,19 @@ def category_cells_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
     """Start the running-totals stream over the click log files in ``source_dir``."""
     stream = read_stream(spark, source_dir, CLICK_LOG_SCHEMA, max_files_per_trigger)
 
+    table = current_cells(spark, out_dir)
+
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
+        table.write(batch, batch_id)
 
     return start(running_cells(stream), write_updates, checkpoint_dir, "category_cells",
                  output_mode="update", available_now=available_now, processing_time=processing_time)
 
 
+def current_cells(spark: SparkSession, out_dir: str) -> CurrentTable:
+    return CurrentTable(spark, out_dir, KEYS)
+
+
 def read_category_cells(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current totals: for each key, its row from the latest batch that changed it."""
-    updates = spark.read.parquet(out_dir)
-    latest = updates.groupBy(*KEYS).agg(
-        F.max_by(F.struct(*VALUES), F.col("batch_id")).alias("v"))
-    return latest.select(*KEYS, *[F.col(f"v.{c}").alias(c) for c in VALUES])
+    """The current totals, one row per key."""
+    return current_cells(spark, out_dir).read()

@@ -103,7 +103,7 @@ def test_feature_text_dense_and_sparse(spark):
 def test_sparse_vectors_have_dictionary_width(spark, sf001):
     rows = eq.sparse_text_vectors(spark, sf001).collect()
     assert rows and {r.features.size for r in rows} == {346}
-    rejects = eq.sparse_text_rejects(spark, sf001).collect()
+    rejects = spark.table(f"{eq.session_database(spark)}.rejected_feature_text").collect()
     ids = {r.sample_id for r in rows}
     assert not ids & {r.sample_id for r in rejects}
 

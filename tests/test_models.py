@@ -126,9 +126,7 @@ def test_events_to_predictions_scores_unlabelled_profiles(spark, sf001, con):
 
 
 def test_model_job_from_libsvm_files(spark, sf001, tmp_path):
-    mq.libsvm_export(spark, sf001)
-    from cellforge.session import work_path
-    data = work_path(spark, "exports", "train_libsvm")
+    data = mq.export_libsvm(spark, sf001)
     spec = mq.parse_algo_specs(f"""
 [[Algo]]
     name = "lr"

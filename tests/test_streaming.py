@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellforge.sources.tables import APP_LOG_RAW_SCHEMA, CLICK_LOG_SCHEMA
 from cellforge.streaming.app_log_ingest import app_log_stream, read_app_actions, read_app_quarantine
 from cellforge.streaming.common import run_to_end
-from cellforge.streaming.category_cells import category_cells_stream, read_category_cells
+from cellforge.streaming.category_cells import category_cells_stream, current_cells, read_category_cells
 from cellforge.streaming.daily_clicks import daily_clicks_stream, read_closed_days, read_daily_clicks, \
     read_late_rows
 
@@ -61,6 +61,9 @@ def test_category_cells_resume_after_stop(spark, tmp_path):
     run_to_end(category_cells_stream(spark, src, out, ckpt, max_files_per_trigger=1), 600)
     every = spark.createDataFrame(ROWS_PART1 + ROWS_PART2, CLICK_LOG_SCHEMA)
     assert sorted(read_category_cells(spark, out).collect()) == _cells_batch(every)
+    table = current_cells(spark, out)
+    table.compact()
+    assert table.read().count() == len(_cells_batch(every)) and all("/base/" in name for name in table.read().inputFiles())
 
 
 @pytest.mark.parametrize("per_trigger", [1, 10])
