@@ -42,9 +42,9 @@ SLOT_SCHEMA = T.StructType([T.StructField(name, T.LongType(), False) for name in
 def byte_encoder(ranks: bytes, vocabulary: bytes):
     """A function from text to ids of a byte-level BPE vocabulary, given as rank lines and as JSON.
 
-    Special tokens in a text count as ordinary text. The rank form is several
-    times faster; texts that its pattern engine gives up on (millions of blanks
-    in a row) go through the JSON form, which has the same ids.
+    The rank form is several times faster and has the same ids. Texts that hold a
+    special token, which becomes a single id, go through the JSON form, and so do
+    texts that the pattern engine gives up on (millions of blanks in a row).
     """
     import numpy as np
     import tiktoken
@@ -53,13 +53,15 @@ def byte_encoder(ranks: bytes, vocabulary: bytes):
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     fast = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=merges, special_tokens={})
     steady = tokenizers.Tokenizer.from_str(vocabulary.decode())
-    steady.encode_special_tokens = True
+    special = [token.content for token in steady.get_added_tokens_decoder().values()]
 
     def encode(text: str):
-        try:
-            return fast.encode_to_numpy(text)
-        except ValueError:
-            return np.array(steady.encode(text, add_special_tokens=False).ids, dtype="u4")
+        if not any(token in text for token in special):
+            try:
+                return fast.encode_to_numpy(text)
+            except ValueError:
+                pass
+        return np.array(steady.encode(text, add_special_tokens=False).ids, dtype="u4")
     return encode
 
 

@@ -18,9 +18,7 @@ from cellforge.llm.texts import tokenizer_file
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def used(recipes):
