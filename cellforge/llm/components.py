@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellforge.llm.durable import durable
+from cellforge.llm.durable import durable, release_storage
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -43,3 +43,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
                 links.select("low", "low").distinct())
         seen = state
+        release_storage(links.sparkSession)

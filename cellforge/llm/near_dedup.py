@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cellforge.llm.components import connected_components
 from cellforge.llm.durable import durable
+from cellforge.llm.few import split_by_id
 from cellforge.llm.shingles import mixed, shingle_sets
 from cellforge.llm.texts import id_and_text, map_texts, read_table
 
@@ -133,7 +134,7 @@ def confirmed_links(docs: DataFrame, members: DataFrame, percent: int = SIMILARI
             names = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), pa.array(sets, pa.binary())], [*names, "shingles"])
 
-    texts = placed.join(id_and_text(docs), "doc_id")
+    texts = placed.join(split_by_id(id_and_text(docs), members)[0], "doc_id")
     sets = texts.select("doc_id", "family", "blocks", "block", "signature", "text").mapInArrow(
         with_sets, "doc_id long, family long, blocks long, block long, signature binary, shingles binary")
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))

@@ -121,10 +121,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_
     return NeighbourVote.fit([row["text"] for row in rows], [row["quality"] for row in rows])
 
 
-def quality_scores(docs: DataFrame, model: NeighbourVote, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Per document: the columns ``keep`` and ``score`` from 0 to 1, higher for better text. A null text counts as empty."""
+def quality_scores(docs: DataFrame, model: NeighbourVote, keep: Sequence[str] = ("doc_id",), score: str = "score") -> DataFrame:
+    """Per document: the columns ``keep`` and one named ``score``, from 0 to 1, higher for better text. A null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, lambda: lambda texts: {"score": shared.value.scores(texts)}, "score double", keep)
+    return map_texts(docs, lambda: lambda texts: {score: shared.value.scores(texts)}, f"{score} double", keep)
 
 
 def held_out() -> Column:

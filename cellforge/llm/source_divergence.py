@@ -42,46 +42,52 @@ BLOCK = 200_000
 TERM_BYTES = bytes(byte | 0x20 if 0x41 <= byte <= 0x5A else byte if byte >= 0x80 or 0x61 <= byte <= 0x7A else 0x20 for byte in range(256))
 
 GROUP = ["lang", "source"]
+COUNTS = "size int, lang string, source string, prefix binary, whole boolean, n long"
 
 
 def prefix_counts(docs: DataFrame) -> DataFrame:
-    """Partial counts: lang, source, size, prefix, whole, docs and times.
+    """Partial counts: size, lang, source, prefix, whole and n.
 
-    ``size`` is FIRST, doubled as often as needed. ``whole`` marks terms of at most
-    that many bytes (and more than half as many), with their ``times``; other rows
-    are prefixes of longer terms.
+    With a ``size`` of FIRST, doubled as often as needed, ``n`` documents of the language
+    have the prefix. ``whole`` marks complete terms of at most that many bytes (and
+    more than half as many); other rows are prefixes of longer terms. With a
+    ``size`` of 0, ``n`` is how often the source uses the complete term.
     """
-    def rows(groups: dict) -> Iterator[pa.RecordBatch]:
-        for (lang, source), (documents, times) in groups.items():
-            size = [FIRST << max(0, (-(-len(prefix) // FIRST) - 1).bit_length()) for prefix, _ in documents]
-            columns = [pa.array([prefix for prefix, _ in documents], pa.binary()), pa.array([whole for _, whole in documents], pa.bool_()),
-                       pa.array(documents.values(), pa.int64()), pa.array([times[prefix] if whole else 0 for prefix, whole in documents], pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(lang, len(size)), pa.repeat(source, len(size)), pa.array(size, pa.int32()), *columns],
-                ["lang", "source", "size", "prefix", "whole", "docs", "times"])
+    names = ["size", "lang", "source", "prefix", "whole", "n"]
+
+    def rows(size: list[int] | int, lang: str, source: str | None, prefix: list[bytes], whole: list[bool] | bool, n: list[int]) -> pa.RecordBatch:
+        columns = [pa.array([value] * len(prefix) if not isinstance(value, list) else value, kind) for value, kind in (
+            (size, pa.int32()), (lang, pa.string()), (source, pa.string()), (prefix, pa.binary()), (whole, pa.bool_()), (n, pa.int64()))]
+        return pa.RecordBatch.from_arrays(columns, names)
+
+    def counted(documents: dict, uses: dict) -> Iterator[pa.RecordBatch]:
+        for lang, (terms, prefixes) in documents.items():
+            for counts, whole in ((terms, True), (prefixes, False)):
+                sizes = [FIRST << max(0, (-(-len(prefix) // FIRST) - 1).bit_length()) for prefix in counts]
+                yield rows(sizes, lang, None, list(counts), whole, list(counts.values()))
+        for (lang, source), counts in uses.items():
+            yield rows(0, lang, source, list(counts), True, list(counts.values()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups, held = defaultdict(lambda: (Counter(), Counter())), 0
+        documents, uses = defaultdict(lambda: (Counter(), Counter())), defaultdict(Counter)
         for batch in batches:
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-                documents, times = groups[lang, source]
                 terms = text.encode().translate(TERM_BYTES).split()
-                before = len(documents)
-                times.update(terms)
-                longer = set(terms)
-                documents.update([(term, True) for term in longer])
+                uses[lang, source].update(terms)
+                whole, prefixes = documents[lang]
+                different = set(terms)
+                whole.update(different)
                 size = FIRST
-                while longer := [term for term in longer if len(term) > size]:
-                    documents.update({(term[:size], False) for term in longer})
+                while different := [term for term in different if len(term) > size]:
+                    prefixes.update({term[:size] for term in different})
                     size *= 2
-                held += len(documents) - before
-            if held > HELD:
-                yield from rows(groups)
-                groups.clear()
-                held = 0
-        yield from rows(groups)
+            if sum(map(len, uses.values())) > HELD:
+                yield from counted(documents, uses)
+                documents.clear()
+                uses.clear()
+        yield from counted(documents, uses)
 
-    return docs.mapInArrow(run, "lang string, source string, size int, prefix binary, whole boolean, docs long, times long")
+    return docs.mapInArrow(run, COUNTS)
 
 
 def common_terms(counts: DataFrame, min_docs: int) -> DataFrame:
@@ -92,7 +98,7 @@ def common_terms(counts: DataFrame, min_docs: int) -> DataFrame:
         if parents is not None:
             parent = F.substring("prefix", 1, size // 2).alias("parent")
             level = level.withColumn("parent", parent).join(parents, ["lang", "parent"], "left_semi")
-        found = durable(level.groupBy("lang", "prefix", "whole").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs))
+        found = durable(level.groupBy("lang", "prefix", "whole").agg(F.sum("n").alias("docs")).where(F.col("docs") >= min_docs))
         kept.append(found.where("whole").select("lang", "prefix"))
         parents = found.where("NOT whole").select("lang", F.col("prefix").alias("parent"))
         if parents.isEmpty():
@@ -104,10 +110,10 @@ def common_terms(counts: DataFrame, min_docs: int) -> DataFrame:
     return terms
 
 
-def share(times: Column | str, total: str, n_terms: str) -> Column:
+def share(times: Column, total: str, n_terms: str) -> Column:
     """A smoothed share in billionths, at least 1; whole-number arithmetic in decimals, so nothing rounds or overflows."""
     wide = "decimal(38,0)"
-    above = (F.coalesce(times, F.lit(0)) + PRIOR).cast("decimal(20,0)") * F.lit(BILLION).cast("decimal(10,0)")
+    above = (times + PRIOR).cast("decimal(20,0)") * F.lit(BILLION).cast("decimal(10,0)")
     below = F.col(total).cast(wide) + F.col(n_terms) * PRIOR
     return F.call_function("div", above.cast(wide), below.cast(wide)) + 1
 
@@ -115,35 +121,35 @@ def share(times: Column | str, total: str, n_terms: str) -> Column:
 def pair_distances(shares: DataFrame, sources: DataFrame) -> DataFrame:
     """Columns lang, source, item and value: the sum over all terms of the difference between two sources' shares.
 
-    ``shares`` has lang, prefix, source and p where a source uses a term, ``sources``
-    has every source of a language and its share ``unused`` of a term it lacks. Terms are dealt into
-    blocks, each compared between all sources as a matrix; only sums leave a task.
+    ``shares`` has lang, source, prefix and p where a source uses a term, ``sources``
+    has every source of a language and its share ``unused`` of a term it lacks. Terms
+    are dealt into blocks, each with a row for every source, and a block is compared
+    between all sources as a matrix; only sums leave a task.
     """
-    listed = sources.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "unused"))).alias("sources"))
-    n_blocks = shares.groupBy("lang").agg((1 + F.floor(F.count(F.lit(1)) / BLOCK)).alias("n_blocks"))
-    block = F.pmod(F.xxhash64("prefix"), F.col("n_blocks")).alias("block")
-    blocks = (shares.join(n_blocks, "lang").groupBy("lang", block)
-              .agg(F.collect_list(F.struct("prefix", "source", "p")).alias("rows")).join(listed, "lang").select("lang", "sources", "rows"))
+    n_blocks = 1 + shares.count() // BLOCK
+    every_source = sources.select(*GROUP, F.lit(None).cast("binary").alias("prefix"), F.col("unused").alias("p"),
+                                  F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("block"))
+    used = shares.select(*GROUP, "prefix", "p", F.pmod(F.xxhash64("prefix"), F.lit(n_blocks)).alias("block"))
+    blocks = used.union(every_source).groupBy("lang", "block").agg(F.collect_list(F.struct("source", "prefix", "p")).alias("rows"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, sources, rows in zip(batch.column("lang").to_pylist(), batch.column("sources"), batch.column("rows")):
-                names = sources.values.field("source").to_pylist()
+            for lang, rows in zip(batch.column("lang").to_pylist(), batch.column("rows")):
+                source, prefix, p = (rows.values.field(name) for name in ("source", "prefix", "p"))
+                p, unused = np.array(p), np.array(prefix.is_null())
+                names = source.filter(pa.array(unused)).to_pylist()
                 place = {name: i for i, name in enumerate(names)}
-                terms = rows.values.field("prefix").dictionary_encode()
-                matrix = np.repeat(np.array(sources.values.field("unused"))[:, None], len(terms.dictionary), axis=1)
-                matrix[[place[name] for name in rows.values.field("source").to_pylist()], np.array(terms.indices)] = np.array(rows.values.field("p"))
+                terms = prefix.filter(pa.array(~unused)).dictionary_encode()
+                matrix = np.repeat(p[unused][:, None], len(terms.dictionary), axis=1)
+                matrix[[place[name] for name in source.filter(pa.array(~unused)).to_pylist()], np.array(terms.indices)] = p[~unused]
                 for i, name in enumerate(names):
                     others = [*names[:i], *names[i + 1:]]
                     sums = np.delete(np.abs(matrix - matrix[i]).sum(1), i)
-                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(others)), pa.repeat(name, len(others)), pa.array(others, pa.string()), pa.array(sums)],
-                                                     ["lang", "source", "item", "value"])
+                    yield pa.RecordBatch.from_arrays([pa.array([value] * len(others), pa.string()) for value in (lang, name)]
+                                                     + [pa.array(others, pa.string()), pa.array(sums, pa.int64())], ["lang", "source", "item", "value"])
 
-    parts = blocks.mapInArrow(run, "lang string, source string, item string, value long")
-    other = sources.select("lang", F.col("source").alias("item"))
-    every = sources.select("lang", "source").join(other, "lang").where(F.col("source") != F.col("item"))
-    sums = parts.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-    return every.join(sums, ["lang", "source", "item"], "left").select("lang", "source", "item", F.coalesce("value", F.lit(0)).alias("value"))
+    parts = blocks.select("lang", "rows").mapInArrow(run, "lang string, source string, item string, value long")
+    return parts.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
 def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -159,24 +165,22 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     rows = docs.select(*(F.coalesce(F.col(name), F.lit("")).alias(name) for name in [*GROUP, "text"]))
     path = work_path(docs.sparkSession, f"prefixes-{run_id()}")
     prefix_counts(rows).write.partitionBy("size").parquet(path)
-    counts = docs.sparkSession.read.schema("lang string, source string, prefix binary, whole boolean, docs long, times long, size int").parquet(path)
+    counts = docs.sparkSession.read.schema(COUNTS).parquet(path)
     terms = durable(common_terms(counts, min_docs))
-    used = durable(counts.where("whole").join(terms, ["lang", "prefix"], "left_semi").groupBy("lang", "source", "prefix").agg(F.sum("times").alias("times")))
+    used = durable(counts.where("size = 0").join(terms, ["lang", "prefix"], "left_semi").groupBy(*GROUP, "prefix").agg(F.sum("n").alias("times")))
 
     n_terms = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"))
     totals = used.groupBy(*GROUP).agg(F.sum("times").alias("total"))
     nothing = F.lit(0).cast("long")
+    total = F.coalesce("total", nothing)
     sources = durable(rows.select(*GROUP).distinct().join(totals, GROUP, "left").join(n_terms, "lang", "left").select(
-        *GROUP, F.coalesce("total", nothing).alias("total"), F.coalesce("n_terms", nothing).alias("n_terms")))
-    shares = used.join(sources, GROUP).select("lang", "prefix", "source", "times", share("times", "total", "n_terms").alias("p"))
+        *GROUP, total.alias("total"), F.sum(total).over(Window.partitionBy("lang")).alias("lang_total"), F.coalesce("n_terms", nothing).alias("n_terms")))
+    of_lang = F.sum("times").over(Window.partitionBy("lang", "prefix"))
+    shares = durable(used.join(sources, GROUP).select(
+        *GROUP, "prefix", share(F.col("times"), "total", "n_terms").alias("p"), share(of_lang, "lang_total", "n_terms").alias("q")))
     unused = F.when(F.col("n_terms") > 0, share(F.lit(0), "total", "n_terms")).otherwise(0)
     pairs = pair_distances(shares, sources.select(*GROUP, unused.alias("unused")))
-
-    lang_totals = sources.groupBy("lang").agg(F.sum("total").alias("lang_total"), F.max("n_terms").alias("n_terms"))
-    lang_shares = used.groupBy("lang", "prefix").agg(F.sum("times").alias("times")).join(lang_totals, "lang").select(
-        "lang", "prefix", share("times", "lang_total", "n_terms").alias("q"))
-    over = shares.where("times > 0").join(lang_shares, ["lang", "prefix"]).where("p > q").select(
-        *GROUP, F.col("prefix").cast("string").alias("item"), (F.col("p") - F.col("q")).alias("value"))
+    over = shares.where("p > q").select(*GROUP, F.col("prefix").cast("string").alias("item"), (F.col("p") - F.col("q")).alias("value"))
 
     rank = F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item"))
     ranked = pairs.withColumn("rank", rank).withColumn("part", F.lit("pair")).union(

@@ -1,11 +1,11 @@
 """Remove long passages that occur more than once, in exact bytes.
 
-A byte goes if some string of LENGTH bytes that covers it also starts anywhere
+A byte goes if some string of ``length`` bytes that covers it also starts anywhere
 else in the corpus. Finding those strings means sorting the suffixes of all texts;
-only their first LENGTH bytes matter. The work is done one suffix bucket at a time:
+only their first ``length`` bytes matter. The work is done one suffix bucket at a time:
 
-1. A cover sample of positions is chosen by content: in every LENGTH bytes, the
-   position whose next SAMPLE bytes hash lowest. Like a difference cover, it
+1. A cover sample of positions is chosen by content: in every ``length`` bytes, the
+   position whose next bytes, half as many, hash lowest. Like a difference cover, it
    guarantees that two equal strings have sample positions at the same distance
    from their starts; but the distance follows from the text, so that a suffix
    needs the rank of one sample position, not of one for every partner.
@@ -31,19 +31,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.llm.durable import durable
+from cellforge.llm.few import free_name, join_few, split_by_id
 from cellforge.llm.shingles import mixed, powers
 from cellforge.llm.texts import id_and_text, read_table
 
 LENGTH = 400
-SAMPLE = LENGTH // 2
-#: Starts that can share a sample position.
-REACH = LENGTH - SAMPLE + 1
+#: Runs of starts are numbered with their size in eight bits.
+LONGEST = 510
 #: Buckets with more different stretches than this are counted start by start, not gathered.
 LARGE_BUCKET = 4000
 #: Bytes of text worked on at once; a longer single text is worked on alone.
 CHUNK = 1_000_000
 
 
+def sample_and_reach(length: int) -> tuple[int, int]:
+    """Bytes that decide a sample position, and the number of starts that can share one."""
+    return length // 2, length - length // 2 + 1
+
+
 class Hashes:
     """Hashes of any stretch of some bytes, from one pass over them."""
 
@@ -56,35 +61,36 @@ class Hashes:
         return mixed((self.sums[end] - self.sums[start]) * self.inverses[start])
 
 
-def lowest_in_reach(values: np.ndarray) -> np.ndarray:
-    """For each position, the least of the REACH values from it on."""
-    blocks = np.full(-(-(len(values) + REACH) // REACH) * REACH, np.iinfo("u8").max, dtype="u8")
+def lowest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
+    """For each position, the least of the ``reach`` values from it on."""
+    blocks = np.full(-(-(len(values) + reach) // reach) * reach, np.iinfo("u8").max, dtype="u8")
     blocks[:len(values)] = values
-    blocks = blocks.reshape(-1, REACH)
+    blocks = blocks.reshape(-1, reach)
     to_end = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     from_start = np.minimum.accumulate(blocks, axis=1).ravel()
-    return np.minimum(to_end[:len(values)], from_start[REACH - 1:REACH - 1 + len(values)])
+    return np.minimum(to_end[:len(values)], from_start[reach - 1:reach - 1 + len(values)])
 
 
-def sampled_stretches(texts: list[bytes]) -> tuple[Hashes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def sampled_stretches(texts: list[bytes], length: int) -> tuple[Hashes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of starts that share a sample position: text number, first start, last start and sample position.
 
     Positions count from the beginning of all texts together.
     """
+    sample, reach = sample_and_reach(length)
     data = b"".join(texts)
     hashes = Hashes(data)
     lengths = np.array([len(text) for text in texts], dtype="i8")
     offsets = np.cumsum(lengths) - lengths
-    n_starts = np.maximum(lengths - LENGTH + 1, 0)
+    n_starts = np.maximum(lengths - length + 1, 0)
     text_of = np.repeat(np.arange(len(texts)), n_starts)
     starts = np.arange(n_starts.sum()) - np.repeat(np.cumsum(n_starts) - n_starts, n_starts) + np.repeat(offsets, n_starts)
     if not len(starts):
         nothing = np.zeros(0, dtype="i8")
         return hashes, nothing, nothing, nothing, nothing
     place_bits = np.uint64(len(data).bit_length())
-    places = np.arange(len(data) - SAMPLE + 1)
-    ranked = hashes.of(places, places + SAMPLE) >> place_bits << place_bits | places.astype("u8")
-    chosen = (lowest_in_reach(ranked)[starts] & ((np.uint64(1) << place_bits) - np.uint64(1))).astype("i8")
+    places = np.arange(len(data) - sample + 1)
+    ranked = hashes.of(places, places + sample) >> place_bits << place_bits | places.astype("u8")
+    chosen = (lowest_in_reach(ranked, reach)[starts] & ((np.uint64(1) << place_bits) - np.uint64(1))).astype("i8")
     new = np.flatnonzero(np.concatenate(([True], (chosen[1:] != chosen[:-1]) | (text_of[1:] != text_of[:-1]))))
     last = np.concatenate((new[1:], [len(starts)])) - 1
     return hashes, text_of[new], starts[new], starts[last], chosen[new]
@@ -101,17 +107,17 @@ def in_chunks(texts: list[str]) -> Iterator[tuple[int, list[bytes]]]:
             first, chunk, size = number + 1, [], 0
 
 
-def _map_stretches(rows_of: Callable, schema: pa.Schema) -> Callable:
+def _map_stretches(rows_of: Callable, schema: pa.Schema, length: int) -> Callable:
     """Run ``rows_of(batch, first text, texts, *sampled_stretches)`` on each chunk of a batch's texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in in_chunks(batch.column("text").to_pylist()):
-                columns = rows_of(batch, first, texts, *sampled_stretches(texts))
+                columns = rows_of(batch, first, texts, *sampled_stretches(texts, length))
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, schema.types)], schema.names)
     return run
 
 
-def stretch_keys(docs: DataFrame) -> DataFrame:
+def stretch_keys(docs: DataFrame, length: int) -> DataFrame:
     """A row for each run of starts: bucket and content hashes, doc_id, the run's first and last start, and times.
 
     Runs are counted within a chunk of texts first: the first of equal runs has
@@ -119,8 +125,8 @@ def stretch_keys(docs: DataFrame) -> DataFrame:
     """
     def rows_of(batch, first, texts, hashes, text, low, high, sample):
         offsets = np.cumsum([0, *map(len, texts)])[text]
-        bucket = hashes.of(sample, sample + SAMPLE)
-        content = hashes.of(low, high + LENGTH) + (sample - low).astype("u8") * np.uint64(1_000_003)
+        bucket = hashes.of(sample, sample + length // 2)
+        content = hashes.of(low, high + length) + (sample - low).astype("u8") * np.uint64(1_000_003)
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[first + text]
         _, first_equal, counts = np.unique(content ^ mixed(bucket), return_index=True, return_counts=True)
         times = np.zeros(len(ids), dtype="i8")
@@ -128,10 +134,10 @@ def stretch_keys(docs: DataFrame) -> DataFrame:
         return bucket.view("i8"), content.view("i8"), ids, (low - offsets) << 8 | (high - low), times
 
     schema = pa.schema([(name, pa.int64()) for name in ("bucket", "content", "doc_id", "run", "times")])
-    return docs.mapInArrow(_map_stretches(rows_of, schema), "bucket long, content long, doc_id long, run long, times long")
+    return docs.mapInArrow(_map_stretches(rows_of, schema, length), "bucket long, content long, doc_id long, run long, times long")
 
 
-def bucket_texts(docs: DataFrame) -> DataFrame:
+def bucket_texts(docs: DataFrame, length: int) -> DataFrame:
     """The text of chosen runs, for comparison: ``docs`` has ``runs``, an array of them."""
     def rows_of(batch, first, texts, hashes, text, low, high, sample):
         offsets = np.cumsum([0, *map(len, texts)])
@@ -141,29 +147,29 @@ def bucket_texts(docs: DataFrame) -> DataFrame:
         for number, start, end, place in zip(text.tolist(), low.tolist(), high.tolist(), sample.tolist()):
             at = start - int(offsets[number])
             if at << 8 | (end - start) in wanted[number]:
-                rows.append((place, ids[first + number], at, place - start, end - start, texts[number][at:at + end - start + LENGTH]))
+                rows.append((place, ids[first + number], at, place - start, end - start, texts[number][at:at + end - start + length]))
         places, *columns = zip(*rows) if rows else [()] * 6
         places = np.array(places, dtype="i8")
-        return hashes.of(places, places + SAMPLE).view("i8"), *columns
+        return hashes.of(places, places + length // 2).view("i8"), *columns
 
     fields = {"bucket": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "before": pa.int32(), "more": pa.int32(), "bytes": pa.binary()}
-    return docs.mapInArrow(_map_stretches(rows_of, pa.schema(fields)),
+    return docs.mapInArrow(_map_stretches(rows_of, pa.schema(fields), length),
                            "bucket long, doc_id long, start int, before int, more int, bytes binary")
 
 
-def start_keys(docs: DataFrame, buckets: np.ndarray) -> DataFrame:
+def start_keys(docs: DataFrame, buckets: np.ndarray, length: int) -> DataFrame:
     """A row for each start in the given buckets (sorted hashes): bucket, hash of the string there, doc_id, run, start and times.
 
     As in ``stretch_keys``, equal strings are counted within a chunk of texts first.
     """
     def rows_of(batch, first, texts, hashes, text, low, high, sample):
         offsets = np.cumsum([0, *map(len, texts)])[text]
-        bucket = hashes.of(sample, sample + SAMPLE).view("i8")
+        bucket = hashes.of(sample, sample + length // 2).view("i8")
         chosen = np.flatnonzero(buckets[np.minimum(np.searchsorted(buckets, bucket), len(buckets) - 1)] == bucket)
         sizes = (high - low + 1)[chosen]
         run = np.repeat(chosen, sizes)
         start = low[run] + np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        content = hashes.of(start, start + LENGTH)
+        content = hashes.of(start, start + length)
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[first + text[run]]
         _, first_equal, counts = np.unique(content ^ mixed(bucket[run].view("u8")), return_index=True, return_counts=True)
         times = np.zeros(len(run), dtype="i8")
@@ -171,19 +177,19 @@ def start_keys(docs: DataFrame, buckets: np.ndarray) -> DataFrame:
         return bucket[run], content.view("i8"), ids, (low - offsets)[run], start - offsets[run], times
 
     names = ("bucket", "content", "doc_id", "run", "start", "times")
-    return docs.mapInArrow(_map_stretches(rows_of, pa.schema([(name, pa.int64()) for name in names])), ", ".join(f"{name} long" for name in names))
+    return docs.mapInArrow(_map_stretches(rows_of, pa.schema([(name, pa.int64()) for name in names]), length), ", ".join(f"{name} long" for name in names))
 
 
-def counted_runs(docs: DataFrame, buckets: np.ndarray) -> DataFrame:
+def counted_runs(docs: DataFrame, buckets: np.ndarray, length: int) -> DataFrame:
     """What ``compared_runs`` returns, for buckets of any size: only partial counts meet in a task.
 
     The starts of a run lie so close that the strings at its first and last repeated start overlap.
     """
-    every_start = start_keys(docs, buckets)
+    every_start = start_keys(docs, buckets, length)
     starts = every_start.where("times > 0")
     recurring = starts.groupBy("bucket", "content").agg(F.sum("times").alias("all_times")).where("all_times > 1").drop("all_times")
     repeated = starts.join(recurring, ["bucket", "content"], "left_semi").union(every_start.where("times = 0").select(starts.columns))
-    return repeated.groupBy("doc_id", "run").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).drop("run")
+    return repeated.groupBy("doc_id", "run").agg(F.min("start").alias("start"), (F.max("start") + length).alias("end")).drop("run")
 
 
 def _shared_prefixes(rows: list[bytes], group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,28 +206,29 @@ def _shared_prefixes(rows: list[bytes], group: np.ndarray) -> tuple[np.ndarray,
     return order, shared
 
 
-def repeated_starts(group: np.ndarray, before: np.ndarray, more: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """For rows of text in buckets, which of their starts begin a string of LENGTH bytes found at another row's start too.
+def repeated_starts(group: np.ndarray, before: np.ndarray, more: np.ndarray, texts: list[bytes], length: int) -> np.ndarray:
+    """For rows of text in buckets, which of their starts begin a string of ``length`` bytes found at another row's start too.
 
     A row's sample position is ``before`` bytes into its text; its starts are the
     first ``more`` + 1 bytes. Returns a matrix of rows by distance from the sample position.
     """
     right_order, right_shared = _shared_prefixes([text[n:] for text, n in zip(texts, before)], group)
     left_order, left_shared = _shared_prefixes([text[:n][::-1] for text, n in zip(texts, before)], group)
-    found = np.zeros((len(texts), REACH), dtype=bool)
+    reach = sample_and_reach(length)[1]
+    found = np.zeros((len(texts), reach), dtype=bool)
     left, rank = np.empty(len(texts), dtype="i8"), np.empty(len(texts), dtype="i8")
-    for distance in range(REACH):
+    for distance in range(reach):
         rows = np.flatnonzero((before >= distance) & (before - more <= distance))
         if len(rows) < 2:
             continue
         left[left_order] = np.cumsum(left_shared < distance)
-        rank[right_order] = np.cumsum(right_shared < LENGTH - distance)
+        rank[right_order] = np.cumsum(right_shared < length - distance)
         _, number, times = np.unique(left[rows] * (len(texts) + 1) + rank[rows], return_inverse=True, return_counts=True)
         found[rows, distance] = times[number] > 1
     return found
 
 
-def compared_runs(buckets: DataFrame) -> DataFrame:
+def compared_runs(buckets: DataFrame, length: int) -> DataFrame:
     """Sort each bucket and return doc_id, start, end of the stretches that its repeated strings cover."""
     rows = (buckets.groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "start", "before", "more", "bytes")).alias("rows"))
             .where(F.size("rows") > 1).select("rows"))
@@ -238,26 +245,28 @@ def compared_runs(buckets: DataFrame) -> DataFrame:
                 part = every.slice(ends[first] - sizes[first], ends[last - 1] - ends[first] + sizes[first])
                 group = np.repeat(np.arange(last - first), sizes[first:last])
                 doc_id, start, before, more = (part.field(name).to_numpy(zero_copy_only=False).astype("i8") for name in ("doc_id", "start", "before", "more"))
-                found = repeated_starts(group, before, more, part.field("bytes").to_pylist())
+                found = repeated_starts(group, before, more, part.field("bytes").to_pylist(), length)
                 edges = np.diff(np.pad(found[:, ::-1].astype("i1"), ((0, 0), (1, 1))), axis=1)
                 row, begin = np.nonzero(edges == 1)
                 _, end = np.nonzero(edges == -1)
-                origin = start[row] + before[row] - (REACH - 1)
-                yield pa.RecordBatch.from_arrays([pa.array(doc_id[row]), pa.array(origin + begin), pa.array(origin + end - 1 + LENGTH)], ["doc_id", "start", "end"])
+                origin = start[row] + before[row] - (sample_and_reach(length)[1] - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(doc_id[row]), pa.array(origin + begin), pa.array(origin + end - 1 + length)], ["doc_id", "start", "end"])
                 first = last
 
     return rows.mapInArrow(run, "doc_id long, start long, end long")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Columns doc_id and spans: the byte ranges (start, end) covered by repeated strings, where there are any.
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Columns doc_id and spans: the byte ranges (start, end) covered by repeated strings of ``length`` bytes, where there are any.
 
     The ranges are sorted and may overlap. A null text counts as empty. Ids should
     be unique; rows that repeat an id and its text count as copies. Rows without an
     id are not searched.
     """
+    if not 2 <= length <= LONGEST:
+        raise ValueError(f"passages of {length} bytes are not supported; use 2 to {LONGEST}")
     texts = id_and_text(docs)
-    every_run = stretch_keys(texts.where(F.col("doc_id").isNotNull()))
+    every_run = stretch_keys(texts.where(F.col("doc_id").isNotNull()), length)
     runs = every_run.where("times > 0")
     contents = runs.groupBy("bucket", "content").agg(F.sum("times").alias("times"), F.min(F.struct("doc_id", "run")).alias("first"))
     buckets = contents.groupBy("bucket").agg(F.count(F.lit(1)).alias("contents"), F.sum("times").alias("rows")).where("rows > 1")
@@ -268,12 +277,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "doc_id", "run", (F.col("times") > 1).alias("whole"), F.when(large, F.col("bucket")).alias("large"),
         (~large & (F.col("contents") > 1) & (F.struct("doc_id", "run") == F.col("first"))).alias("compare")).union(known))
     chosen = marked.where("compare").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
-    compared = compared_runs(bucket_texts(texts.join(chosen, "doc_id").select("doc_id", "text", "runs")))
+    compared = compared_runs(bucket_texts(split_by_id(texts, chosen)[0].join(chosen, "doc_id").select("doc_id", "text", "runs"), length), length)
     widespread = [row["large"] for row in marked.where("large IS NOT NULL").select("large").distinct().collect()]
     if widespread:  # few, as each stands for thousands of stretches
-        compared = compared.union(counted_runs(texts.where(F.col("doc_id").isNotNull()), np.sort(np.array(widespread, dtype="i8"))))
+        compared = compared.union(counted_runs(texts.where(F.col("doc_id").isNotNull()), np.sort(np.array(widespread, dtype="i8")), length))
     start = F.shiftright("run", 8)
-    whole = marked.where("whole").select("doc_id", start.alias("start"), (start + F.col("run").bitwiseAND(255) + LENGTH).alias("end"))
+    whole = marked.where("whole").select("doc_id", start.alias("start"), (start + F.col("run").bitwiseAND(255) + length).alias("end"))
     return whole.union(compared).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
@@ -302,15 +311,18 @@ def without(data: bytes, spans: list[tuple[int, int]], whole_characters: bool =
     return b"".join([*parts, data[done:]])
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with every repeated passage cut out of text; a character is cut whole or not at all. Null texts become empty."""
+def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with every passage of ``length`` bytes and more that is repeated cut out of text.
+
+    A character is cut whole or not at all. Null texts become empty. Other columns can have any name.
+    """
     @F.udf(returnType="string", useArrow=True)
     def cut(text: str, spans: list | None) -> str:
         return without(text.encode(), merged(spans), whole_characters=True).decode() if spans else text
 
-    spans = repeated_spans(docs).toDF("doc_id", "repeated_spans")
-    text = cut(F.coalesce("text", F.lit("")), "repeated_spans")
-    return docs.join(spans, "doc_id", "left").withColumn("text", text).select(docs.columns)
+    spans = free_name(docs, "spans")
+    text = cut(F.coalesce("text", F.lit("")), spans)
+    return join_few(docs, repeated_spans(docs, length).toDF("doc_id", spans)).withColumn("text", text).select(docs.columns)
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,5 +339,5 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     docs = read_table(spark, data_dir, "documents")
-    return id_and_text(docs).join(repeated_spans(docs), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    return join_few(id_and_text(docs), repeated_spans(docs)).select("doc_id", "text", "spans").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -30,6 +32,31 @@ def test_run(spark, small_corpus):
     assert corpus_pipeline.run(spark, small_corpus).where("offset + length > 2048").count() == 0
 
 
+def test_stages_take_columns_of_any_name(spark, small_corpus):
+    names = ["score", "repeated_spans", "spans", "kept", "rows", "word", "bits", "family", "signature"]
+    docs = spark.read.parquet(f"{small_corpus}/documents.parquet").withColumns({name: F.lit(name) for name in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, docs, small_corpus)
+        assert result.columns == docs.columns
+        row = result.select(*names).first()
+        assert row.asDict() == {name: name for name in names}
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, small_corpus).count() > 0
+
+
+def test_passages_of_fifty_words_are_cut(spark, small_corpus):
+    # Made-up words: a passage of 55 words, under 400 bytes, in otherwise different documents.
+    rng = random.Random(1)
+
+    def words(n):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randrange(3, 7))) for _ in range(n))
+    passage = words(55)
+    docs = spark.createDataFrame([(i, f"{words(80)} {passage} {words(80)}", "en", "x", 0) for i in range(6)], spark.read.parquet(
+        f"{small_corpus}/documents.parquet").schema)
+    assert 250 < len(passage) < 400
+    kept = corpus_pipeline.cut_repeated_passages(spark, docs, small_corpus).collect()
+    assert len(kept) == 6 and all(passage not in row.text and len(row.text.split()) >= 155 for row in kept)
+
+
 def test_empty_and_odd_documents(spark, small_corpus):
     docs = spark.read.parquet(f"{small_corpus}/documents.parquet")
     odd = spark.createDataFrame([(1, None, None, None, None), (2, "", None, None, 0), (None, "Fine.", None, None, None)], docs.schema)

@@ -10,11 +10,11 @@ from cellforge.llm import suffix_dedup
 from cellforge.llm.suffix_dedup import LENGTH, cut_repeats, merged, repeated_passage_report, repeated_spans
 
 
-def brute_force(rows):
+def brute_force(rows, length=LENGTH):
     """Per row number, the maximal repeated byte ranges."""
     data = [(text or "").encode() for _, text in rows]
-    times = Counter(text[i:i + LENGTH] for text in data for i in range(len(text) - LENGTH + 1))
-    return [merged([{"start": i, "end": i + LENGTH} for i in range(len(text) - LENGTH + 1) if times[text[i:i + LENGTH]] > 1]) for text in data]
+    times = Counter(text[i:i + length] for text in data for i in range(len(text) - length + 1))
+    return [merged([{"start": i, "end": i + length} for i in range(len(text) - length + 1) if times[text[i:i + length]] > 1]) for text in data]
 
 
 def built_texts(seed=3):
@@ -36,9 +36,9 @@ def built_texts(seed=3):
     return list(enumerate([*texts, *texts[:4]], 1))
 
 
-def check(documents, rows):
-    found = {row.doc_id: merged([span.asDict() for span in row.spans or []]) for row in repeated_spans(documents(rows)).collect()}
-    want = brute_force(rows)
+def check(documents, rows, length=LENGTH):
+    found = {row.doc_id: merged([span.asDict() for span in row.spans or []]) for row in repeated_spans(documents(rows), length).collect()}
+    want = brute_force(rows, length)
     for number, (doc_id, _) in enumerate(rows):
         assert found.get(doc_id, []) == want[number], doc_id
 
@@ -47,6 +47,15 @@ def test_built_texts_equal_brute_force(documents):
     check(documents, built_texts())
 
 
+def test_shorter_passages_equal_brute_force(documents):
+    check(documents, built_texts(5), 250)
+
+
+def test_extra_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(1, "a", "x", 1), (2, "b" * 500, None, 2)], "doc_id long, text string, spans string, Repeated_Spans int")
+    assert sorted(row.spans or "" for row in cut_repeats(docs).collect()) == ["", "x"]
+
+
 def test_split_buckets_equal_brute_force(documents, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "LARGE_BUCKET", 1)
     check(documents, built_texts(4))
@@ -55,9 +64,9 @@ def test_split_buckets_equal_brute_force(documents, monkeypatch):
 def test_widespread_passages_are_not_gathered(documents, monkeypatch):
     gathered = []
 
-    def compared_runs(buckets):
+    def compared_runs(buckets, length):
         gathered.extend(row["count"] for row in buckets.groupBy("bucket").count().collect())
-        return compare(buckets)
+        return compare(buckets, length)
     compare = suffix_dedup.compared_runs
     monkeypatch.setattr(suffix_dedup, "compared_runs", compared_runs)
     monkeypatch.setattr(suffix_dedup, "LARGE_BUCKET", 20)
