@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.llm.durable import durable
+from cellforge.llm.few import free_name, split_by_id
 from cellforge.llm.near_dedup import near_duplicates
 from cellforge.llm.packing import pack_corpus
 from cellforge.llm.quality import ACCEPT, fit_quality, held_out, quality_scores
@@ -19,6 +20,10 @@ from cellforge.llm.texts import read_table
 from cellforge.session import run_id, work_path
 
 
+#: About 50 words of five bytes each, blanks included: shorter repeats are often idioms, titles or quotations.
+PASSAGE_BYTES = 250
+
+
 def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The given columns, with n_chars brought up to date."""
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(columns)
@@ -27,7 +32,8 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose quality score is below the threshold."""
     model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out()))
-    return quality_scores(docs, model, docs.columns).where(F.col("score") >= ACCEPT).select(docs.columns)
+    score = free_name(docs, "score")
+    return quality_scores(docs, model, docs.columns, score).where(F.col(score) >= ACCEPT).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,18 +45,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     decided = near_duplicates(docs).where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
     special = durable(decided.where(~F.col("kept") | (F.col("rows") > 1)))
-    single = docs.join(special, "doc_id", "left_anti").select(docs.columns)
+    affected, unaffected = split_by_id(docs, special)  # most texts need no shuffle
+    single = unaffected.union(affected.join(special, "doc_id", "left_anti").select(docs.columns))
     repeated = special.where("kept")
-    if repeated.isEmpty():  # saves a second shuffle of all texts
+    if repeated.isEmpty():
         return single
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    once = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct("doc_id", *others)).alias("row"))
+    once = affected.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct("doc_id", *others)).alias("row"))
     return single.union(once.select(*(name if name in ("doc_id", "text") else f"row.{name}" for name in docs.columns)))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that occur more than once."""
-    return _with_length(cut_repeats(docs), docs.columns)
+    """Cut passages of PASSAGE_BYTES and more that occur more than once."""
+    return _with_length(cut_repeats(docs, PASSAGE_BYTES), docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
