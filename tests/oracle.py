@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLE_NAMES = ["user_click_order", "user_profile", "user_labels", "category_dim", "feature_dict",
-               "train_samples", "app_log_raw"]
+               "train_samples", "app_log_raw", "customer", "orders", "lineitem", "part"]
 
 
 def duck(data_dir: str):

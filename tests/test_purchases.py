@@ -19,10 +19,7 @@ from cellforge.sources.libsvm import numbered_lines, read_numbered_libsvm, write
 
 
 def test_purchase_vectors_match_reference_sql(spark, sf001):
-    con = duck(sf001)
-    for name in ("customer", "orders", "lineitem", "part"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(sf001, name)}.parquet')")
-    assert_same(purchase_vector_job(spark, sf001), con, PURCHASE_VECTORS_SQL)
+    assert_same(purchase_vector_job(spark, sf001), duck(sf001), PURCHASE_VECTORS_SQL)
 
 
 def test_numbers_follow_the_order_of_keys(spark):

@@ -26,11 +26,8 @@ ROWS = [(1, 10.0, "é"), (2, 2.0, "b"), (3, float("nan"), None), (4, -7.5, "b"),
 
 
 def test_customers_match_reference_sql(spark, sf001):
-    con = duck(sf001)
-    for name in ("customer", "orders"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(sf001, name)}.parquet')")
     vectors = spec_encode_job(spark, sf001)
-    assert_same(vectors, con, CUSTOMER_VECTORS_SQL)
+    assert_same(vectors, duck(sf001), CUSTOMER_VECTORS_SQL)
     assert {sum(row.features.toArray()) for row in vectors.collect()} == {4.0}
 
 
