@@ -170,7 +170,7 @@ GROUP BY userid ORDER BY actions DESC, userid LIMIT 50
 
 SQL_SET_OPS_TASK = """
 SELECT userid, 'profiled clicker' AS kind FROM (
-  SELECT userid FROM log WHERE click > 0 INTERSECT SELECT userid FROM profile)
+  SELECT DISTINCT userid FROM log WHERE click > 0 INTERSECT SELECT userid FROM profile)
 UNION
 SELECT userid, 'label without profile' AS kind FROM (
   SELECT userid FROM labels EXCEPT SELECT userid FROM profile)
