@@ -109,7 +109,7 @@ WHERE userid IS NULL OR trim(userid) = ''
    OR (stay_sec IS NOT NULL AND NOT regexp_full_match(trim(stay_sec), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))
 """
 
-_GOOD_APP_LINES = """
+GOOD_APP_LINES_SQL = """
 WITH l AS (SELECT log_id, recv_time, trim(line) AS t FROM app_log_raw),
 o AS (SELECT * FROM l WHERE try(json_valid(t)) AND json_type(t) = 'OBJECT'),
 p AS (SELECT log_id, recv_time, json_extract_string(t, '$.uid') AS uid, json_extract_string(t, '$.cat') AS cat,
@@ -125,9 +125,9 @@ g AS (SELECT DISTINCT log_id, recv_time, uid AS userid, TRY_CAST(TRY_CAST(cat AS
         AND regexp_full_match(ts, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}'))
 """
 
-APP_LOG_ACTIONS_SQL = _GOOD_APP_LINES + "SELECT * FROM g WHERE event_time IS NOT NULL"
+APP_LOG_ACTIONS_SQL = GOOD_APP_LINES_SQL + "SELECT * FROM g WHERE event_time IS NOT NULL"
 
-APP_LOG_CLICK_FEATURES_SQL = _GOOD_APP_LINES + """,
+APP_LOG_CLICK_FEATURES_SQL = GOOD_APP_LINES_SQL + """,
 c AS (SELECT userid, category, coalesce(sum(n), 0) AS v FROM g
       WHERE act = 'click' AND event_time >= TIMESTAMP '2026-08-01' GROUP BY userid, category),
 u AS (SELECT userid, coalesce(sum(v) FILTER (WHERE category IS NOT NULL), 0) AS t,
