@@ -1,10 +1,10 @@
 """Quality scores by nearest-neighbour voting in a latent semantic space.
 
-A text's terms are runs of three character classes (letters, capitals, digits,
-breaks, single punctuation marks, ...) and words that repeat the one before. They
-say how a text is written, in any language, not what it is about. A singular
-value decomposition of the terms of a bounded sample of labelled documents gives
-the latent space. The sample's vectors go to every task; each document is
+A text has terms of two kinds. Runs of three character classes (letters, capitals,
+digits, breaks, single punctuation marks, ...) and words that repeat the one before
+say how it is written, in any language. Its words, hashed and weighted by how few
+documents use them, say what it is about. A singular value decomposition of the
+terms of a bounded sample of labelled documents gives the latent space. The sample's vectors go to every task; each document is
 compared with all of them, in blocks, and its nearest neighbours vote with their
 labels, weighted by similarity.
 """
@@ -32,7 +32,12 @@ BLOCK = 512
 CLASSES = {"lower": b"abcdefghijklmnopqrstuvwxyz", "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digit": b"0123456789",
            "space": b" \t", "line": b"\r\n", "stop": b".,;:", "bar": b"|", "call": b"!?", "quote": b"'\"()-"}
 N_CLASSES = len(CLASSES) + 3
-TERMS = N_CLASSES ** 3 + 1
+FORM_TERMS = N_CLASSES ** 3 + 1
+#: Words share so many terms, by hash.
+WORD_TERMS = 2048
+TERMS = FORM_TERMS + WORD_TERMS
+#: The weight of an average word against that of a form term.
+WORD_WEIGHT = 0.5
 
 
 def _class_table() -> np.ndarray:
@@ -46,21 +51,51 @@ def _class_table() -> np.ndarray:
 
 CLASS_OF = _class_table()
 
+#: A random number for each byte of a word, equal for a letter and its capital; 0 for bytes between words.
+LETTERS = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype="u8")
+LETTERS[list(CLASSES["upper"])] = LETTERS[list(CLASSES["lower"])]
+LETTERS[[byte for byte in range(128) if not chr(byte).isalpha()]] = 0
+#: Odd factors for a byte's place in its word; later places share the last one.
+PLACES = np.random.default_rng(2).integers(0, 1 << 63, 32, dtype="u8") | np.uint64(1)
+
+
+def word_terms(text: np.ndarray) -> np.ndarray:
+    """The term of each word in UTF-8 bytes; a word is a run of letters and non-ASCII characters."""
+    letters = LETTERS[text]
+    edges = np.flatnonzero(np.diff(letters != 0, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return starts
+    inside = np.flatnonzero(letters)
+    first = np.cumsum(ends - starts) - (ends - starts)
+    place = np.arange(len(inside)) - np.repeat(first, ends - starts)
+    hashes = np.add.reduceat(letters[inside] * PLACES[np.minimum(place, len(PLACES) - 1)], first)
+    return (hashes >> np.uint64(40)).astype("i8") % WORD_TERMS
+
 
 def term_counts(text: str) -> np.ndarray:
     """How often each term occurs in the whole text."""
-    classes = CLASS_OF[np.frombuffer(text.encode(), dtype="u1")]
+    characters = np.frombuffer(text.encode(), dtype="u1")
+    classes = CLASS_OF[characters]
     runs = (classes[:-2] * N_CLASSES + classes[1:-1]) * N_CLASSES + classes[2:]
-    counts = np.bincount(runs, minlength=TERMS).astype("f4")
+    form = np.bincount(runs, minlength=FORM_TERMS).astype("f4")
     words = text.split()
-    counts[-1] = 3 * sum(map(str.__eq__, words, words[1:]))
-    return counts
+    form[-1] = 3 * sum(map(str.__eq__, words, words[1:]))
+    return np.concatenate([form, np.bincount(word_terms(characters), minlength=WORD_TERMS).astype("f4")])
 
 
-def weighted_terms(texts: list[str]) -> np.ndarray:
-    """A row per text: square roots of the terms' shares, so that long and short texts compare."""
+def term_shares(texts: list[str]) -> np.ndarray:
+    """A row per text: square roots of the terms' shares among those of their kind, so that long and short texts compare."""
     counts = np.stack([term_counts(text) for text in texts])
-    return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
+    for kind in (counts[:, :FORM_TERMS], counts[:, FORM_TERMS:]):
+        kind /= np.maximum(kind.sum(1, keepdims=True), 1)
+    return np.sqrt(counts)
+
+
+def term_weights(documents_with: np.ndarray, documents: int) -> np.ndarray:
+    """1 for terms of form; for words the more, the fewer documents have them."""
+    rarity = np.log((documents + 1) / (documents_with[FORM_TERMS:] + 1))
+    return np.concatenate([np.ones(FORM_TERMS), WORD_WEIGHT * rarity / max(rarity.mean(), 1e-9)]).astype("f4")
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -71,6 +106,7 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 class NeighbourVote:
     """A fitted model: the latent space, and the sample's unit vectors with their labels in it."""
 
+    weights: np.ndarray
     centre: np.ndarray
     axes: np.ndarray
     vectors: np.ndarray
@@ -78,26 +114,31 @@ class NeighbourVote:
 
     @classmethod
     def fit(cls, texts: list[str], labels: list[int], dimensions: int = DIMENSIONS) -> NeighbourVote:
-        """Without any labelled text, every score is one half. Terms are worked out twice, in blocks, to save memory."""
+        """Without any labelled text, every score is one half. Terms are worked out in blocks, more than once, to save memory."""
         blocks = [texts[start:start + BLOCK] for start in range(0, len(texts), BLOCK)]
+        weights = term_weights(sum(((term_shares(block) > 0).sum(0) for block in blocks), np.zeros(TERMS)), len(texts))
         centre, moments = np.zeros(TERMS, "f4"), np.zeros((TERMS, TERMS), "f4")
         for block in blocks:
-            terms = weighted_terms(block)
+            terms = term_shares(block) * weights
             centre += terms.sum(0) / len(texts)
             moments += terms.T @ terms
         moments -= len(texts) * np.outer(centre, centre)
         axes = np.random.default_rng(0).normal(size=(TERMS, dimensions)).astype("f4")
         for _ in range(20):  # orthogonal iteration: the axes turn to those of the largest singular values
             axes = np.linalg.qr(moments @ axes)[0]
-        latent = [unit_rows((weighted_terms(block) - centre) @ axes) for block in blocks]
-        return cls(centre, axes, np.concatenate([np.zeros((0, axes.shape[1]), "f4"), *latent]), np.array(labels, dtype="f4"))
+        model = cls(weights, centre, axes, np.zeros((0, dimensions), "f4"), np.array(labels, dtype="f4"))
+        model.vectors = np.concatenate([model.vectors, *map(model.latent, blocks)])
+        return model
+
+    def latent(self, texts: list[str]) -> np.ndarray:
+        """The texts' unit vectors in the latent space."""
+        return unit_rows((term_shares(texts) * self.weights - self.centre) @ self.axes)
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The weighted share of label 1 among each text's neighbours, drawn slightly to one half."""
         found = [np.zeros(0)]
         for start in range(0, len(texts), BLOCK):
-            latent = unit_rows((weighted_terms(texts[start:start + BLOCK]) - self.centre) @ self.axes)
-            cosines = latent @ self.vectors.T
+            cosines = self.latent(texts[start:start + BLOCK]) @ self.vectors.T
             nearest = np.argpartition(-cosines, NEIGHBOURS, axis=1)[:, :NEIGHBOURS] if len(self.labels) > NEIGHBOURS \
                 else np.broadcast_to(np.arange(len(self.labels)), cosines.shape)
             weights = np.maximum(np.take_along_axis(cosines, nearest, 1), 0).astype("f8") ** 4
