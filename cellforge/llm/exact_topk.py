@@ -48,10 +48,14 @@ def in_blocks(rows: DataFrame, name: str, n_blocks: int, key: Column, *columns:
 
 
 def block_pairs(queries: DataFrame, candidates: DataFrame, n_candidate_blocks: int, n_query_blocks: int) -> DataFrame:
-    """Each query block, with all columns of ``queries``, beside each candidate block of the same vector length."""
+    """Each query block, with all columns of ``queries``, beside each candidate block of the same vector length.
+
+    Both sides are shuffled: Spark takes an array for one number when it estimates
+    sizes, and would send all vectors through the driver as a small table.
+    """
     blocks = in_blocks(queries, "query", n_query_blocks, F.col("vec_id"), *queries.columns)
     everywhere = blocks.withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(n_candidate_blocks - 1))))
-    return everywhere.join(candidates, ["candidate", "dim"]).select("query_rows", "candidate_rows")
+    return everywhere.hint("merge").join(candidates, ["candidate", "dim"]).select("query_rows", "candidate_rows")
 
 
 def matrix(rows: pa.StructArray, dim: int):
@@ -148,7 +152,7 @@ def narrowed(counts: DataFrame, queries: DataFrame, width: int, k: int) -> DataF
     bins = summed.withColumn("over", over).join(queries, "vec_id").where(F.col("over") + F.col("above") < k)
     lowest = F.min(F.struct("bin", "over"))
     moved = bins.groupBy("vec_id").agg(lowest.alias("found"))
-    return (queries.join(moved, "vec_id")
+    return (queries.hint("merge").join(moved, "vec_id")
             .select("vec_id", "q", (F.col("low") + F.col("found.bin") * width).alias("low"),
                     (F.col("above") + F.col("found.over")).alias("above")))
 

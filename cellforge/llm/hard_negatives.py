@@ -120,10 +120,10 @@ def filled_windows(queries: DataFrame, low: list[Column], join, k: int) -> DataF
         if step is low[-1]:
             return _union([*results, found])
         full = found.where(F.col("place") == k).select("anchor", "positive")
-        results.append(found.join(full, ["anchor", "positive"], "left_semi"))
+        results.append(found.hint("merge").join(full, ["anchor", "positive"], "left_semi"))
         done = full.groupBy(F.col("anchor").alias("vec_id")).agg(F.collect_set("positive").alias("done"))
         rest = F.filter("windows", lambda window: ~F.coalesce(F.array_contains("done", window["positive"]), F.lit(False)))
-        queries = durable(queries.join(done, "vec_id", "left").withColumn("windows", rest).drop("done").where(F.size("windows") > 0))
+        queries = durable(queries.hint("merge").join(done, "vec_id", "left").withColumn("windows", rest).drop("done").where(F.size("windows") > 0))
         if queries.isEmpty():
             return _union(results)
 
@@ -170,7 +170,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
         F.collect_list(F.struct("positive", high.alias("high"), floor.alias("floor"))).alias("windows"))
     lows = [*(lambda window, part=part: F.greatest(window["floor"], window["high"] - F.ceil((window["high"] - window["floor"]) * F.lit(part)))
               for part in NEGATIVE_STEPS), lambda window: window["floor"]]
-    found = filled_windows(anchors.join(windows, "vec_id"), lows, join(False), negatives)
-    return found.join(best, ["anchor", "positive"]).select(
+    found = filled_windows(anchors.hint("merge").join(windows, "vec_id"), lows, join(False), negatives)
+    return found.hint("merge").join(best, ["anchor", "positive"]).select(
         F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), F.col("place").alias("rank"),
         F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellforge.llm import exact_topk
-from cellforge.llm.exact_topk import exact_top_k, nearest_embeddings
+from cellforge.llm.exact_topk import block_pairs, exact_top_k, in_blocks, nearest_embeddings
 
 
 def brute_force(rows, k, is_query):
@@ -64,3 +64,11 @@ def test_few_and_no_rows(spark):
 def test_table(spark, small_corpus):
     rows = [tuple(row) for row in spark.read.parquet(f"{small_corpus}/embeddings.parquet").select("vec_id", "embedding").collect()]
     assert {tuple(row) for row in nearest_embeddings(spark, small_corpus).collect()} == brute_force(rows, 20, lambda i: i % 20 == 0)
+
+
+def test_vectors_do_not_pass_through_the_driver(spark):
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "vec_id long, q array<double>")
+    candidates = in_blocks(rows, "candidate", 4, F.col("vec_id"), "vec_id", "q")
+    pairs = block_pairs(rows.where("vec_id < 8"), candidates, 4, 2)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == 8
