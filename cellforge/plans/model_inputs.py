@@ -16,6 +16,7 @@ from cellforge.functions.dates import after_day_filter, day_of
 from cellforge.functions.numbers import decimal_text_to_double, fixed_text
 from cellforge.operators.calculator import all_features, calculator_view, compute_features, feature_calculator
 from cellforge.operators.dimensions import equal_width_edges
+from cellforge.operators.spread import spread
 from cellforge.plans.etl import session_database, write_table
 from cellforge.plans.features import CUTOFF, calculator_sql, click_log, click_spec, shop_spec
 from cellforge.plans.generate import read_feature_dataset, run_feature_job
@@ -35,13 +36,14 @@ def cells_known_on(log: DataFrame, days: Sequence[str]) -> DataFrame:
     """Click sums per (userid, cutoff, category) of the rows that had happened and arrived by each day's end.
 
     Rows are summed by the first cutoff that knows them before they are repeated
-    for the later ones, so the raw log is shuffled once, as partial sums.
+    for the later ones. They are shuffled once, by user, for all groupings that follow.
     """
     cutoffs = F.array(*(F.lit(dt.date.fromisoformat(day)) for day in sorted(days)))
     known = F.greatest(day_of("data_dt"), day_of("log_time"))
     first = F.array_min(F.filter(cutoffs, lambda day: day >= known))
-    sums = (log.where(F.col("userid").isNotNull() & (F.col("data_dt") <= max(days)))
-            .select("userid", "category", "click", first.alias("first")).where(F.col("first").isNotNull())
+    rows = (log.where(F.col("userid").isNotNull() & (F.col("data_dt") <= max(days)))
+            .select("userid", "category", "click", first.alias("first")).where(F.col("first").isNotNull()))
+    sums = (spread(log, rows, "userid")
             .groupBy("userid", "category", "first").agg(F.sum("click").alias("click")))
     later = F.filter(cutoffs, lambda day: day >= F.col("first"))
     return sums.select("userid", F.explode(later).alias("cutoff"), "category", "click")
