@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cellforge.functions.dates import after_day_filter, on_or_before_day_filter
 from cellforge.operators.reports import key_counts, rolling_day_sum, text_column_quality, \
     top_n, top_n_per_group
+from cellforge.operators.spread import spread
 from cellforge.sources.applog import line_uids
 from cellforge.sources.tables import read_table
 
@@ -200,7 +201,9 @@ def multi_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct click log row (all ten columns, nulls equal)."""
-    return _log(spark, data_dir).dropDuplicates()
+    rows = _log(spark, data_dir)
+    # Not by amount: Spark compares doubles in a normalised form and would shuffle once more.
+    return spread(rows, rows, *(name for name in rows.columns if name != "amount")).dropDuplicates()
 
 
 def approx_category_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
