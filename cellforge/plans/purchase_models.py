@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cellforge.functions.dates import day_of
 from cellforge.functions.vectors import dense_vector
+from cellforge.operators.spread import spread
 from cellforge.operators.training import auc_evaluator, positive_probability, split_part
 from cellforge.plans.encoding import SLOTS_SCHEMA, dictionary_slots, encode_prepare, profile_features, run_encode_job
 from cellforge.plans.etl import session_database, write_table
@@ -81,9 +82,13 @@ BACKTEST_COUNTS = ["clicks", "orders", "actions", "active_days", "idle_days", "c
 
 
 def user_days(log_rows: DataFrame) -> DataFrame:
-    """The log summed per user, event day and arrival day: all that snapshots and labels need of it."""
-    return (log_rows.where(F.col("userid").isNotNull())
-            .groupBy("userid", day_of("data_dt").alias("day"), day_of("log_time").alias("arrival"))
+    """The log summed per user, event day and arrival day: all that snapshots and labels need of it.
+
+    Rows are shuffled once, by user, which also serves the groupings of snapshots and labels.
+    """
+    rows = log_rows.where(F.col("userid").isNotNull()).select(
+        "userid", day_of("data_dt").alias("day"), day_of("log_time").alias("arrival"), "click", "order_num", "cate_lv1")
+    return (spread(log_rows, rows, "userid").groupBy("userid", "day", "arrival")
             .agg(F.coalesce(F.sum("click"), F.lit(0)).alias("clicks"), F.coalesce(F.sum("order_num"), F.lit(0)).alias("orders"),
                  F.count(F.lit(1)).alias("actions"), F.collect_set("cate_lv1").alias("categories"),
                  F.coalesce(F.bool_or(F.col("order_num") > 0), F.lit(False)).alias("ordered"))
