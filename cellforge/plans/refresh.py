@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cellforge.functions.dates import after_day_filter, day_of
 from cellforge.plans.features import CUTOFF, calculator_sql, click_log
 from cellforge.session import run_id, work_path
+from cellforge.sources.arrivals import by_arrival_day
 from cellforge.sources.current import CurrentTable
 
 log = logging.getLogger("cellforge.refresh")
@@ -58,9 +59,9 @@ def refresh_features(spark: SparkSession, rows: DataFrame, table: CurrentTable,
     if done is not None and step <= done:
         return False
     new = user_cells(arrived_on(rows, done and dt.date.fromordinal(done), day))
-    current = table.read()
+    current = table.read("cells")
     if current is not None:
-        old = current.select("userid", F.col("cells").alias("old"))
+        old = current.withColumnRenamed("cells", "old")
         add = F.map_zip_with("old", "cells", lambda _, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
         new = new.join(old, "userid", "left").select("userid", F.coalesce(add, "cells").alias("cells"), "refreshed_on")
     return table.write(new.select("userid", "cells", *cell_features(F.col("cells")), "refreshed_on"), step)
@@ -70,13 +71,14 @@ def feature_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the users' category features once for every day on which rows arrived."""
     every = click_log(spark, data_dir)
     rows = every.where(F.col("userid").isNotNull() & after_day_filter(every, "data_dt", CUTOFF)).select("userid", "category", "click", "log_time")
-    table = CurrentTable(spark, work_path(spark, "features", f"refreshed_{run_id()}"), ["userid"])
-    days = sorted(row.day for row in rows.select(day_of("log_time").alias("day")).distinct().collect())
-    for day in days:
-        refresh_features(spark, rows, table, day)
+    name = f"refreshed_{run_id()}"
+    table = CurrentTable(spark, work_path(spark, "features", name), ["userid"])
+    days = by_arrival_day(rows, work_path(spark, "arrivals", name))
+    for day, arrived in days.items():
+        refresh_features(spark, arrived, table, day)
     log.info("refreshed %d arrival days", len(days))
     table.compact()
-    return table.read().select("userid", *FEATURES, "refreshed_on")
+    return table.read(*FEATURES, "refreshed_on")
 
 
 # Reference SQL (DuckDB dialect): one computation over the whole log.

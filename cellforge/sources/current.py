@@ -45,15 +45,17 @@ class CurrentTable:
     def _read(self, kind: str, steps: list[int]) -> DataFrame:
         return self.spark.read.option("basePath", f"{self.path}/{kind}").parquet(*(self._folder(kind, step) for step in steps))
 
-    def read(self) -> DataFrame | None:
-        """The current row of every key; None before the first step."""
+    def read(self, *columns: str) -> DataFrame | None:
+        """The current row of every key, with all columns or the keys and those named; None before the first step."""
         bases = self.steps("base")[-1:]
         changes = [step for step in self.steps("changes") if not bases or step > bases[0]]
         base = self._read("base", bases).drop("step") if bases else None
+        if base is not None and columns:
+            base = base.select(*self.keys, *columns)
         if not changes:
             return base
         rows = self._read("changes", changes)
-        values = [name for name in rows.columns if name not in (*self.keys, "step")]
+        values = columns or [name for name in rows.columns if name not in (*self.keys, "step")]
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "step").alias("row")).select(*self.keys, "row.*")
         return newest if base is None else base.join(newest, self.keys, "left_anti").select(newest.columns).union(newest)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck, rows_of_spark
+from cellforge.plans import refresh
 from cellforge.plans.refresh import FEATURES, REFRESHED_FEATURES_SQL, cell_features, feature_refresh_job, refresh_features, user_cells
 from cellforge.sources import current
 from cellforge.sources.current import CurrentTable
@@ -28,6 +29,7 @@ def test_current_table(spark, tmp_path, monkeypatch):
     with pytest.raises(Exception, match="made to fail"):
         table.write(spark.range(5).select(F.col("id").alias("k"), F.raise_error(F.lit("made to fail")).cast("long").alias("v")), 12)
     assert {row.k: row.v for row in table.read().collect()} == want and table.last_step() == 11
+    assert table.read("v").columns == ["k", "v"] and {row.k: row.v for row in table.read("v").collect()} == want
     table.compact()
     rows = table.read()
     assert rows.count() == len(want) and all("/base/" in name for name in rows.inputFiles())
@@ -54,3 +56,15 @@ def test_refresh_equals_full_run_after_every_day(spark, tmp_path):
 
 def test_job_matches_reference_sql(spark, sf0001):
     assert_same(feature_refresh_job(spark, sf0001), duck(sf0001), REFRESHED_FEATURES_SQL)
+
+
+def test_a_day_reads_only_its_own_rows(spark, sf0001, monkeypatch):
+    days = []
+
+    def refreshed(spark, rows, table, day):
+        days.append(day)
+        assert all(f"arrival_day={day}/" in name for name in rows.inputFiles())
+        return len(days) > 2 or refresh_features(spark, rows, table, day)
+    monkeypatch.setattr(refresh, "refresh_features", refreshed)
+    feature_refresh_job(spark, sf0001)
+    assert len(days) > 2 and days == sorted(days)
