@@ -9,7 +9,9 @@ from one state to the next at once, and a step that fails leaves it as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMPACT_AFTER = 8
@@ -56,6 +58,10 @@ class CurrentTable:
             return base
         rows = self._read("changes", changes)
         values = columns or [name for name in rows.columns if name not in (*self.keys, "step")]
+        return self._current(base, rows, list(values))
+
+    def _current(self, base: DataFrame | None, rows: DataFrame, values: list[str]) -> DataFrame:
+        """The current rows, from the newest base and the changes since."""
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "step").alias("row")).select(*self.keys, "row.*")
         return newest if base is None else base.join(newest, self.keys, "left_anti").select(newest.columns).union(newest)
 
@@ -83,3 +89,20 @@ class CurrentTable:
             system, folder = self._files(self._folder(kind, old))
             system.delete(folder, True)
             self.written.remove((kind, old))
+
+
+class TotalsTable(CurrentTable):
+    """A table of totals: a step writes only what it adds to them.
+
+    ``totals`` names the aggregate that puts a value's parts together, for each value column.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], totals: dict[str, Callable[[str], Column]]):
+        super().__init__(spark, path, keys)
+        self.totals = totals
+
+    def _current(self, base: DataFrame | None, rows: DataFrame, values: list[str]) -> DataFrame:
+        parts = rows.select(*self.keys, *values)
+        if base is not None:
+            parts = parts.union(base.select(parts.columns))
+        return parts.groupBy(*self.keys).agg(*(self.totals[name](name).alias(name) for name in values))

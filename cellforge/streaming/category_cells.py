@@ -1,9 +1,9 @@
 """Running per-user, per-category click and order totals from the click log stream.
 
-A streaming aggregation keeps one state row per (userid, category) and, in
-update mode, emits the keys changed by each micro-batch with their running
-totals. They update a table that holds one current row per key and is compacted
-as it grows, so that reading it does not depend on the number of batches.
+Each micro-batch sums its own rows per (userid, category) and adds the sums to a
+table of totals, which is compacted as it grows. The table is the only state: a
+batch costs what its rows cost, however many keys were seen before, and a batch
+that is run again after a stop finds its sums in the table and adds nothing.
 """
 
 from __future__ import annotations
@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellforge.sources.current import CurrentTable
+from cellforge.sources.current import TotalsTable
 from cellforge.sources.tables import CLICK_LOG_SCHEMA
 from cellforge.streaming.common import read_stream, start
 
 KEYS = ["userid", "category"]
 
 
-def running_cells(stream: DataFrame) -> DataFrame:
-    return (stream.where(F.col("userid").isNotNull() & F.col("category").isNotNull())
-            .groupBy(*KEYS)
+def cell_totals(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy(*KEYS)
             .agg(F.sum("click").alias("clicks"), F.sum("order_num").alias("orders"),
                  F.count(F.lit(1)).alias("actions"), F.max("log_time").alias("last_log_time")))
 
@@ -30,19 +29,20 @@ def category_cells_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
                           max_files_per_trigger: int | None = None, available_now: bool = True,
                           processing_time: str | None = None) -> StreamingQuery:
     """Start the running-totals stream over the click log files in ``source_dir``."""
-    stream = read_stream(spark, source_dir, CLICK_LOG_SCHEMA, max_files_per_trigger)
-
+    rows = (read_stream(spark, source_dir, CLICK_LOG_SCHEMA, max_files_per_trigger)
+            .where(F.col("userid").isNotNull() & F.col("category").isNotNull())
+            .select(*KEYS, "click", "order_num", "log_time"))
     table = current_cells(spark, out_dir)
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
+        table.write(cell_totals(batch), batch_id)
 
-    return start(running_cells(stream), write_updates, checkpoint_dir, "category_cells",
-                 output_mode="update", available_now=available_now, processing_time=processing_time)
+    return start(rows, write_updates, checkpoint_dir, "category_cells", available_now=available_now,
+                 processing_time=processing_time)
 
 
-def current_cells(spark: SparkSession, out_dir: str) -> CurrentTable:
-    return CurrentTable(spark, out_dir, KEYS)
+def current_cells(spark: SparkSession, out_dir: str) -> TotalsTable:
+    return TotalsTable(spark, out_dir, KEYS, {"clicks": F.sum, "orders": F.sum, "actions": F.sum, "last_log_time": F.max})
 
 
 def read_category_cells(spark: SparkSession, out_dir: str) -> DataFrame:
