@@ -44,18 +44,14 @@ def daily_clicks_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
     ok = on_time(close_after_days)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("__on_time", ok).persist()
-        try:
-            partial = rows.groupBy("data_dt").agg(
-                F.count(F.when(F.col("__on_time"), 1)).alias("actions"),
-                F.sum(F.when(F.col("__on_time"), F.col("click"))).alias("clicks"),
-                F.count(F.when(~F.col("__on_time"), 1)).alias("late"),
-                F.max("log_time").alias("max_log_time"))
-            partial.write.mode("overwrite").parquet(batch_path(f"{out_dir}/daily", batch_id))
-            rows.where(~F.col("__on_time")).drop("__on_time").write.mode("overwrite").parquet(
-                batch_path(f"{out_dir}/late", batch_id))
-        finally:
-            rows.unpersist()
+        # The batch's files are read twice, which costs far less than keeping all its rows in between.
+        partial = batch.withColumn("__on_time", ok).groupBy("data_dt").agg(
+            F.count(F.when(F.col("__on_time"), 1)).alias("actions"),
+            F.sum(F.when(F.col("__on_time"), F.col("click"))).alias("clicks"),
+            F.count(F.when(~F.col("__on_time"), 1)).alias("late"),
+            F.max("log_time").alias("max_log_time"))
+        partial.write.mode("overwrite").parquet(batch_path(f"{out_dir}/daily", batch_id))
+        batch.where(~ok).write.mode("overwrite").parquet(batch_path(f"{out_dir}/late", batch_id))
         emit_closed_days(spark, out_dir, batch_id, close_after_days)
 
     return start(stream, handle, checkpoint_dir, "daily_clicks", available_now=available_now,

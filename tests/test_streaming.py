@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellforge.sources.tables import APP_LOG_RAW_SCHEMA, CLICK_LOG_SCHEMA
 from cellforge.streaming.app_log_ingest import app_log_stream, read_app_actions, read_app_quarantine
 from cellforge.streaming.common import run_to_end
-from cellforge.streaming.category_cells import category_cells_stream, current_cells, read_category_cells
+from cellforge.streaming.category_cells import category_cells_stream, cell_totals, current_cells, read_category_cells
 from cellforge.streaming.daily_clicks import daily_clicks_stream, read_closed_days, read_daily_clicks, \
     read_late_rows
 
@@ -66,6 +66,22 @@ def test_category_cells_resume_after_stop(spark, tmp_path):
     assert table.read().count() == len(_cells_batch(every)) and all("/base/" in name for name in table.read().inputFiles())
 
 
+def test_category_cells_write_only_what_a_batch_adds(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for part in (ROWS_PART1, ROWS_PART2):
+        _land(spark, src, part, CLICK_LOG_SCHEMA, 1)
+        run_to_end(category_cells_stream(spark, src, out, ckpt), 600)
+        assert sorted(spark.read.parquet(f"{out}/changes/step={int(part is ROWS_PART2)}").collect()) == _cells_batch(
+            spark.createDataFrame(part, CLICK_LOG_SCHEMA))
+    table = current_cells(spark, out)
+    table.compact()
+    again = spark.createDataFrame(ROWS_PART1, CLICK_LOG_SCHEMA)
+    assert not table.write(cell_totals(again), 1)  # a batch that is run again adds nothing
+    assert table.write(cell_totals(again.where("userid = 'u1'")), 2)
+    every = spark.createDataFrame([*ROWS_PART1, *ROWS_PART2, *(row for row in ROWS_PART1 if row[0] == "u1")], CLICK_LOG_SCHEMA)
+    assert sorted(table.read().collect()) == _cells_batch(every)
+
+
 @pytest.mark.parametrize("per_trigger", [1, 10])
 def test_daily_clicks_do_not_depend_on_batches(spark, tmp_path, per_trigger):
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
@@ -82,6 +98,18 @@ def test_daily_clicks_do_not_depend_on_batches(spark, tmp_path, per_trigger):
     assert {r.data_dt for r in closed} == {"2026-08-01", "2026-08-02", "2026-08-03", "2026-08-06"}
 
 
+def test_daily_clicks_keep_no_batch_in_memory(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a batch can be larger than the memory")
+
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(spark.range(1)), name, refuse)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _land(spark, src, ROWS_PART1, CLICK_LOG_SCHEMA, 1)
+    run_to_end(daily_clicks_stream(spark, src, out, ckpt), 600)
+    assert sorted(read_daily_clicks(spark, out).collect()) == [("2026-08-01", 4, 9, 0), ("2026-08-02", 2, 2, 0)]
+
+
 def test_app_log_stream_dedupes_across_batches(spark, tmp_path):
     # Made-up collector lines; line 1 is re-sent in a later file.
     t = dt.datetime(2026, 8, 2)
