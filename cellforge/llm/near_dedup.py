@@ -24,7 +24,7 @@ from cellforge.llm.components import connected_components
 from cellforge.llm.durable import durable
 from cellforge.llm.few import split_by_id
 from cellforge.llm.shingles import mixed, shingle_sets
-from cellforge.llm.texts import id_and_text, map_texts, read_table
+from cellforge.llm.texts import few_rows, id_and_text, map_texts, read_table
 
 #: 32 bands of 4 minima miss a pair of similarity 0.75 about five times in a million.
 BANDS, ROWS = 32, 4
@@ -129,7 +129,7 @@ def confirmed_links(docs: DataFrame, members: DataFrame, percent: int = SIMILARI
     placed = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sets = [shingles.tobytes() for shingles in shingle_sets(batch.column("text").to_pylist())]
             names = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), pa.array(sets, pa.binary())], [*names, "shingles"])

@@ -11,10 +11,11 @@ labels, weighted by similarity.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,21 +114,26 @@ class NeighbourVote:
     labels: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[int], dimensions: int = DIMENSIONS) -> NeighbourVote:
+    def fit(cls, texts: list[str] | pa.ChunkedArray, labels: list[int], dimensions: int = DIMENSIONS) -> NeighbourVote:
         """Without any labelled text, every score is one half. Terms are worked out in blocks, more than once, to save memory."""
-        blocks = [texts[start:start + BLOCK] for start in range(0, len(texts), BLOCK)]
-        weights = term_weights(sum(((term_shares(block) > 0).sum(0) for block in blocks), np.zeros(TERMS)), len(texts))
+        def blocks() -> Iterator[list[str]]:
+            for start in range(0, len(texts), BLOCK):
+                block = texts[start:start + BLOCK]
+                yield block if isinstance(block, list) else block.to_pylist()
+
+        weights = term_weights(sum(((term_shares(block) > 0).sum(0) for block in blocks()), np.zeros(TERMS)), len(texts))
         centre, moments = np.zeros(TERMS, "f4"), np.zeros((TERMS, TERMS), "f4")
-        for block in blocks:
+        for block in blocks():
             terms = term_shares(block) * weights
             centre += terms.sum(0) / len(texts)
             moments += terms.T @ terms
-        moments -= len(texts) * np.outer(centre, centre)
+        for row, value in zip(moments, centre):
+            row -= len(texts) * (value * centre)
         axes = np.random.default_rng(0).normal(size=(TERMS, dimensions)).astype("f4")
         for _ in range(20):  # orthogonal iteration: the axes turn to those of the largest singular values
             axes = np.linalg.qr(moments @ axes)[0]
         model = cls(weights, centre, axes, np.zeros((0, dimensions), "f4"), np.array(labels, dtype="f4"))
-        model.vectors = np.concatenate([model.vectors, *map(model.latent, blocks)])
+        model.vectors = np.concatenate([model.vectors, *map(model.latent, blocks())])
         return model
 
     def latent(self, texts: list[str]) -> np.ndarray:
@@ -157,9 +163,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_
         first = labels.where(F.col("quality") == label).select("doc_id", "quality").distinct().orderBy(
             F.xxhash64("doc_id"), "doc_id").limit(per_label)
         chosen = first if chosen is None else chosen.union(first)
-    rows = id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").collect()
-    rows.sort(key=lambda row: (row["doc_id"], row["text"]))
-    return NeighbourVote.fit([row["text"] for row in rows], [row["quality"] for row in rows])
+    rows = id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return NeighbourVote.fit(rows["text"], rows["quality"].to_pylist())
 
 
 def quality_scores(docs: DataFrame, model: NeighbourVote, keep: Sequence[str] = ("doc_id",), score: str = "score") -> DataFrame:
